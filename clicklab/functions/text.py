@@ -68,3 +68,14 @@ def number_field(value: Column) -> Column:
 def file_name(path: Column) -> Column:
     """The part of a path after its last slash."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
+
+
+def parsed_rows(df):
+    """Fix computed columns as the output of a one-row generator.
+
+    Filters on parse results (``reason is null``) would otherwise be pushed below
+    the projections that compute them and re-evaluate the whole parse inside the
+    filter condition.  A generator's output cannot be pushed through, so each
+    line is split and typed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

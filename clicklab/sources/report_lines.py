@@ -54,23 +54,28 @@ def parse_with_header(joined: DataFrame) -> DataFrame:
         pos = F.array_position(F.col("header"), c)
         raw = F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
         values[c] = tx.empty_to_null(raw)
+    staged = joined.select(
+        "file", "line_no", "text", "header", "_fields", F.coalesce(F.col("usable"), F.lit(False)).alias("usable"),
+        *[values[c].alias(f"_raw_{c}") for c in REPORT_COLUMNS],
+    )
     bad_int = F.lit(False)
     for c in spec.REPORT_INT_COLUMNS:
-        bad_int = bad_int | (values[c].isNotNull() & ~tx.is_integer_text(values[c]))
+        raw = F.col(f"_raw_{c}")
+        bad_int = bad_int | (raw.isNotNull() & ~tx.is_integer_text(raw))
     reason = (
         F.when(F.col("header").isNull(), F.lit("missing_header"))
         .when(F.size("_fields") != F.size("header"), F.lit("field_count"))
         .when(bad_int, F.lit("bad_integer"))
     )
-    typed = {c: (tx.parse_integer(v) if c in spec.REPORT_INT_COLUMNS else v) for c, v in values.items()}
-    return joined.select(
+    return tx.parsed_rows(staged.select(
         "file",
         "line_no",
         "text",
-        F.coalesce(F.col("usable"), F.lit(False)).alias("usable"),
+        "usable",
         reason.alias("reason"),
-        *[typed[c].alias(c) for c in PARSED_COLUMNS],
-    )
+        *[(tx.parse_integer(F.col(f"_raw_{c}")) if c in spec.REPORT_INT_COLUMNS else F.col(f"_raw_{c}")).alias(c)
+          for c in PARSED_COLUMNS],
+    ))
 
 
 def header_columns(header_text: F.Column) -> tuple[F.Column, F.Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklab.functions import text as tx
-from clicklab.sources.example_lines import example_fields
+from clicklab.sources.example_lines import parse_fields
 from clicklab import spec
 
 DEFAULT_WIDTH = 40
@@ -24,12 +24,12 @@ EXAMPLE_FIELDS = (0, 1, 14, 15)
 def padded_fields(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Lines with ``fields`` padded to ``width`` and ``over_wide`` for rejected lines."""
     fields = tx.split_fields(F.col("text"))
-    pad = F.array_repeat(F.lit(""), F.greatest(F.lit(width) - F.size(fields), F.lit(0)))
-    return lines.select(
+    staged = lines.select("file", "line_no", "text", fields.alias("_split"))
+    return tx.parsed_rows(staged.select(
         "file", "line_no", "text",
-        F.concat(fields, pad).alias("fields"),
-        (F.size(fields) > width).alias("over_wide"),
-    )
+        F.concat("_split", F.array_repeat(F.lit(""), F.greatest(F.lit(width) - F.size("_split"), F.lit(0)))).alias("fields"),
+        (F.size("_split") > width).alias("over_wide"),
+    ))
 
 
 def rewrite_wide(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -54,15 +54,16 @@ def over_wide_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 def classify_wide_examples(lines: DataFrame, positions: Sequence[int] = EXAMPLE_FIELDS, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Wide lines cut to the example fields and parsed by the example rules."""
     p = padded_fields(lines, width)
-    f = [tx.unquote(F.get(F.col("fields"), i)) for i in positions]
-    parsed = example_fields(f[0], f[1], f[2:])
-    reason = F.when(F.col("over_wide"), F.lit("field_count")).otherwise(parsed["reason"])
-    return p.select(
-        "file", "line_no", "text", reason.alias("reason"),
-        parsed[spec.LABEL].alias(spec.LABEL),
-        parsed[spec.INT_FEATURES[0]].alias(spec.INT_FEATURES[0]),
-        *[parsed[c].alias(c) for c in spec.CATEGORICAL_FEATURES],
+    cut = p.select(
+        "file", "line_no", "text", "over_wide",
+        *[tx.unquote(F.get(F.col("fields"), i)).alias(n) for i, n in zip(positions, ("_label", "_int", "_c2", "_c3"))],
     )
+    parsed = parse_fields(cut, True)
+    reason = F.when(F.col("over_wide"), F.lit("field_count")).otherwise(F.col("_reason"))
+    return tx.parsed_rows(parsed.select(
+        "file", "line_no", "text", reason.alias("reason"),
+        spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES,
+    ))
 
 
 def wide_to_examples(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
