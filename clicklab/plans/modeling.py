@@ -71,6 +71,12 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.evaluate_scores(scored, by=["model_id"])
 
 
+def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and probability decile: rows, mean predicted probability, observed click rate."""
+    scored = read_table(spark, folder, "scored_examples").select("model_id", "clicked", "probability")
+    return metrics.calibration(scored, by=["model_id"])
+
+
 def score_rows(rows: DataFrame, vocabulary: DataFrame, weights: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Raw rows scored with a vocabulary and a weights table."""
     return score(slot_columns(common.encode(rows, vocabulary), layout), weights, layout)

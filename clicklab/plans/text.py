@@ -91,6 +91,11 @@ def rewrite_wide_tsv(spark: SparkSession, folder: str, width: int = wide_lines.D
     return wide_lines.rewrite_wide(lines, width)
 
 
+def quarantine_over_wide_lines(spark: SparkSession, folder: str, width: int = wide_lines.DEFAULT_WIDTH) -> DataFrame:
+    """Wide lines with more than ``width`` fields, which the wide copies leave out."""
+    return wide_lines.over_wide_lines(read_table(spark, folder, "wide_lines"), width)
+
+
 def select_wide_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Wide lines cut to the label, first integer and first two categorical fields."""
     return wide_lines.select_wide(read_table(spark, folder, "wide_lines"))

@@ -33,8 +33,9 @@ def builder(master: str | None = None, app_name: str = "clicklab") -> SparkSessi
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, registered with the SparkContext.
 
-    Raises if the session names none: a job on a cluster must not fall back to a
-    machine-local folder.
+    Taken from ``spark.checkpoint.dir``.  A session that names none gets a folder
+    under its SQL warehouse directory, which a cluster keeps on the same shared
+    storage as its tables; never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,9 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_clicklab_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -32,3 +32,17 @@ def test_slots_crosses_and_indices(spark):
 def test_inactive_slot_is_never_the_last_slot(spark):
     df = spark.createDataFrame([(-1,)], "i long")
     assert df.select(fx.categorical_slot(F.col("i"), 16).alias("s")).first().s is None
+
+
+def test_mllib_vectors_match_active_indices(spark):
+    from clicklab.operators.model import feature_vectors
+
+    rows = [(1, 5, 0, 0), (2, 1, 3, -1), (3, 0, -1, -1)]
+    df = spark.createDataFrame(rows, "example_id long, int_feature_1 long, categorical_feature_2_id long, categorical_feature_3_id long")
+    layout = FeatureLayout(slots=8)
+    staged = active_indices(slot_columns(df, layout), layout)
+    out = feature_vectors(staged, layout).select("example_id", "active_indices", "features").collect()
+    for r in out:
+        assert r.features.size == 1 + layout.width
+        assert list(r.features.indices) == [0] + [i + 1 for i in r.active_indices]
+        assert set(r.features.values) == {1.0}
