@@ -137,7 +137,8 @@ def train_weights(
         label,
     )
     patterns = compress_patterns(rows, "indices", label)
-    keys, w = fit_l2_logistic(patterns, float(l2), tol=tol)
+    # Each block (bias included) contributes at most one active input per row.
+    keys, w = fit_l2_logistic(patterns, float(l2), tol=tol, max_active=len(layout.blocks()))
     return weights_table(training.sparkSession, keys, w, layout)
 
 
