@@ -15,7 +15,6 @@ the order does not depend on partitioning or on the number of executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -142,29 +141,25 @@ def random_positions(
     seed: int,
     by: Sequence[str] = (),
     name: str = "position",
-    rows_per_bucket: int = 1_000_000,
+    buckets: int = 1 << 16,
 ) -> DataFrame:
     """Add a 0-based position in a seeded random order, within groups ``by``.
 
     ``key`` must identify a row uniquely (duplicates of content are kept apart by
-    it).  Positions are a permutation of 0..n-1 per group.  ``by`` is meant for a
-    handful of groups such as data splits.
+    it).  Positions are a permutation of 0..n-1 per group.  Rows are spread over
+    ``buckets`` hash buckets (balanced by the hash, about a million rows each at
+    6.5e10 rows); a bucket's offset is the count of all earlier buckets, from a
+    table of one row per group and bucket, and rows are ranked within their
+    bucket.  ``by`` is meant for a handful of groups such as data splits.
     """
     by = list(by)
     h = F.xxhash64(F.lit(seed), *key)
-    total = df.count()
-    buckets = max(
-        _partitions(df, None),
-        2 ** max(0, math.ceil(math.log2(max(1, total) / rows_per_bucket))),
-    )
     keyed = df.withColumn("_h", h).withColumn("_bucket", F.pmod(F.col("_h"), F.lit(buckets)))
     counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
-    # One row per group and bucket: bounded by the bucket count times the few groups.
+    # One row per group and non-empty bucket: bounded by the bucket count times the few groups.
     w = Window.partitionBy(*by, "_bucket").orderBy("_h", *key)
     numbered = keyed.withColumn("_rank", F.row_number().over(w) - 1)
-    out = numbered.join(F.broadcast(offsets), [*by, "_bucket"], "left") if by else numbered.join(
-        F.broadcast(offsets), ["_bucket"], "left"
-    )
+    out = numbered.join(F.broadcast(offsets), [*by, "_bucket"], "left")
     return out.select(*df.columns, (F.col("_offset") + F.col("_rank")).cast("bigint").alias(name))

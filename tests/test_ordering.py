@@ -7,9 +7,9 @@ from clicklab.operators.ordering import random_positions
 
 def test_positions_are_a_seeded_permutation(spark):
     df = spark.createDataFrame([(i % 10, "a" if i % 2 else "b", i) for i in range(500)], "v long, g string, k long")
-    one = random_positions(df, [F.col("k")], seed=1, rows_per_bucket=16)
-    again = random_positions(df, [F.col("k")], seed=1, rows_per_bucket=16)
-    other = random_positions(df, [F.col("k")], seed=2, rows_per_bucket=16)
+    one = random_positions(df, [F.col("k")], seed=1, buckets=32)
+    again = random_positions(df, [F.col("k")], seed=1, buckets=32)
+    other = random_positions(df, [F.col("k")], seed=2, buckets=32)
     a = {r.k: r.position for r in one.collect()}
     assert sorted(a.values()) == list(range(500))
     assert a == {r.k: r.position for r in again.collect()}
