@@ -12,7 +12,7 @@ parsed as (
            case when name = 'test.tsv' then (case when length(fields[3]) >= 2 and starts_with(fields[3], '"') and ends_with(fields[3], '"') then replace(substr(fields[3], 2, length(fields[3]) - 2), '""', '"') else fields[3] end) else (case when length(fields[4]) >= 2 and starts_with(fields[4], '"') and ends_with(fields[4], '"') then replace(substr(fields[4], 2, length(fields[4]) - 2), '""', '"') else fields[4] end) end as f_c3
     from lines
 ),
-judged as (
+checked as (
     select *,
         case
             when n <> (case when name = 'test.tsv' then 3 else 4 end) then 'field_count'
@@ -27,7 +27,7 @@ accepted as (
            case when name <> 'test.tsv' then f_label::bigint end as clicked,
            case when f_int = '' then -1 else f_int::bigint end as int_feature_1,
            f_c2 as categorical_feature_2, f_c3 as categorical_feature_3
-    from judged where reason is null
+    from checked where reason is null
 ),
 vocab as (select distinct feature, value, id from saved_vocab),
 weights as (select distinct block, slot, weight from saved_weights),

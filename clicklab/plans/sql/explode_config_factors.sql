@@ -1,7 +1,7 @@
 with per_id as (
     select id, count(*) as rows, max(value) as value from experiment_configs group by id
 ),
-judged as (
+checked as (
     select id,
         case
             when rows > 1 then 'duplicate_id'
@@ -17,7 +17,7 @@ judged as (
     from per_id
 ),
 valid as (
-    select id, status, case when status = 'ok' then json_extract_string(value, '$.factors[*]') end as factors from judged
+    select id, status, case when status = 'ok' then json_extract_string(value, '$.factors[*]') end as factors from checked
 ),
 exploded as (
     select id, unnest(range(0, len(list_concat(['impressions', 'clicks', 'conversions', 'revenue'], factors)))) as position, unnest(list_concat(['impressions', 'clicks', 'conversions', 'revenue'], factors)) as name from valid where status = 'ok'
