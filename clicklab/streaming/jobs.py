@@ -9,16 +9,12 @@ fresh folder inside the session's checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicklab import session, spec
 from clicklab.operators import examples as ex
-from clicklab.operators import factors, metrics
+from clicklab.operators import factors, joins, metrics
 from clicklab.operators import vocabulary as voc
 from clicklab.operators.model import FeatureLayout
 from clicklab.plans import common
@@ -105,67 +101,52 @@ def incremental_encode_new_files(spark: SparkSession, folder: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------------
 
 
-def attach_headers(lines: DataFrame) -> DataFrame:
-    """Give every report line its file's header text, whichever arrives first.
-
-    State per file: the header once seen, and the data lines that arrived before
-    it.  Lines are released as soon as their header is known; after that only the
-    header stays in state.
-    """
-    out_schema = "file string, line_no long, text string, header_text string"
-    state_schema = "header string, pending_line_no array<bigint>, pending_text array<string>"
-
-    def attach(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (file,) = key
-        if state.exists:
-            header, p_no, p_text = state.get
-            p_no, p_text = list(p_no or []), list(p_text or [])
-        else:
-            header, p_no, p_text = None, [], []
-        out = []
-        for pdf in batches:
-            heads = pdf[pdf["line_no"] == 1]
-            if header is None and len(heads):
-                header = heads["text"].iloc[0]
-                out.append(pd.DataFrame({"file": [file], "line_no": [1], "text": [header], "header_text": [header]}))
-            data = pdf[pdf["line_no"] >= 2]
-            if header is None:
-                p_no.extend(data["line_no"].tolist())
-                p_text.extend(data["text"].tolist())
-            elif len(data):
-                out.append(pd.DataFrame({"file": file, "line_no": data["line_no"].to_numpy(), "text": data["text"].to_numpy(), "header_text": header}))
-        if header is not None and p_no:
-            out.append(pd.DataFrame({"file": file, "line_no": p_no, "text": p_text, "header_text": header}))
-            p_no, p_text = [], []
-        state.update((header, p_no, p_text))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return lines.select("file", "line_no", "text").groupBy("file").applyInPandasWithState(
-        attach, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def prepare_reports_stream(
     spark: SparkSession, lines_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Prepared training-file lines to ``output/files``; problem lines and files to ``output/quarantine``."""
-    with_header = attach_headers(read_stream(spark, lines_path, max_files_per_trigger))
+    """Prepared training-file lines to ``output/files``; problem lines and files to ``output/quarantine``.
+
+    A report file's header (line 1) may arrive before or after its data lines.
+    Headers are kept in ``output/headers`` and data lines that arrive before their
+    header wait in ``output/pending``, one folder per micro-batch.  A line is
+    released once, in the batch where both it and its header have arrived: lines of
+    the current batch whose header is known, plus waiting lines whose header came in
+    this batch.  Everything is joins against those tables (the header table is
+    broadcast when its counted size allows), so a file holding many lines is not
+    funnelled into one task.
+    """
+    lines = read_stream(spark, lines_path, max_files_per_trigger).select("file", "line_no", "text")
+    headers_path, pending_path = f"{output}/headers", f"{output}/pending"
 
     def batch(df: DataFrame, epoch: int) -> None:
+        write_epoch(df.where(F.col("line_no") == 1).select("file", F.col("text").alias("header_text")), headers_path, epoch)
+        known = read_epochs(spark, headers_path, empty_schema="file string, header_text string").where(F.col("epoch") <= epoch)
+        # A replayed batch may find its own headers already written: keep the first per file.
+        first = known.groupBy("file").agg(F.min_by(F.struct("header_text", "epoch"), F.col("epoch")).alias("_h"))
+        first = first.select("file", "_h.header_text", F.col("_h.epoch").alias("header_epoch"))
+        hdr, _ = joins.broadcast_if_small(first)
+        data = df.where(F.col("line_no") >= 2)
+        current = data.join(hdr, "file", "left")
+        write_epoch(current.where(F.col("header_text").isNull()).select("file", "line_no", "text"), pending_path, epoch)
+        waiting = read_epochs(spark, pending_path, empty_schema="file string, line_no long, text string").where(
+            F.col("epoch") < epoch
+        )
+        released_waiting = waiting.join(hdr.where(F.col("header_epoch") == epoch), "file", "inner")
+        ready = current.where(F.col("header_text").isNotNull()).select("file", "line_no", "text", "header_text").unionByName(
+            released_waiting.select("file", "line_no", "text", "header_text")
+        )
         names, usable = rl.header_columns(F.col("header_text"))
-        staged = df.withColumn("header", names).withColumn("usable", usable)
-        heads = staged.where(F.col("line_no") == 1)
-        parsed = rl.parse_with_header(staged.where(F.col("line_no") >= 2))
-        prepared = prepared_from_parsed(parsed)
-        write_epoch(prepared, f"{output}/files", epoch)
-        bad_files = heads.where(~F.col("usable")).select(
-            "file", "line_no", "text", F.lit("missing_required").alias("reason")
+        parsed = rl.parse_with_header(ready.withColumn("header", names).withColumn("usable", usable))
+        write_epoch(prepared_from_parsed(parsed), f"{output}/files", epoch)
+        new_heads = hdr.where(F.col("header_epoch") == epoch)
+        bad_files = new_heads.where(~usable).select(
+            "file", F.lit(1).cast("bigint").alias("line_no"), F.col("header_text").alias("text"),
+            F.lit("missing_required").alias("reason"),
         )
         bad_lines = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "text", "reason")
         write_epoch(bad_files.unionByName(bad_lines), f"{output}/quarantine", epoch)
 
-    run_available(with_header.writeStream.foreachBatch(for_each_batch(batch)), checkpoint)
+    run_available(lines.writeStream.foreachBatch(for_each_batch(batch)), checkpoint)
     return read_epochs(spark, f"{output}/files", empty_schema="file string, text string").select("file", "text")
 
 
