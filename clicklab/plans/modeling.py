@@ -179,7 +179,7 @@ def batch_score_job(
     returns the scores read back.
     """
     lines = spark.read.parquet(*line_paths)
-    parsed = el.classify_example_lines(lines).where(~F.col("labelled"))
+    parsed = el.classify_example_lines(lines).where(~F.col("labelled")).persist(StorageLevel.MEMORY_AND_DISK)
     rows = parsed.where(F.col("reason").isNull()).select("file", "line_no", spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES)
     vocab = voc.clean_vocabulary(spark.read.parquet(vocabulary_path))
     weights = spark.read.parquet(weights_path)
@@ -188,6 +188,7 @@ def batch_score_job(
     parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "text", "reason").write.mode("overwrite").parquet(
         f"{output}/quarantine"
     )
+    parsed.unpersist()
     return spark.read.parquet(f"{output}/scores")
 
 

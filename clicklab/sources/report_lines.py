@@ -93,14 +93,20 @@ def scan_report(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("file", "line_no", *PARSED_COLUMNS)
 
 
-def rejected_report_lines(lines: DataFrame) -> DataFrame:
-    """Files missing a required column (line 1, ``missing_required``) and rejected data lines."""
-    headers = report_headers(lines)
+def rejected_report_lines(
+    lines: DataFrame, headers: DataFrame | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
+    """Files missing a required column (line 1, ``missing_required``) and rejected data lines.
+
+    ``headers`` and ``parsed`` may be passed when the caller has them already.
+    """
+    headers = report_headers(lines) if headers is None else headers
+    parsed = classify_report_lines(lines, headers) if parsed is None else parsed
     bad_files = headers.where(~F.col("usable")).select(
         "file", F.lit(1).cast("bigint").alias("line_no"), F.col("header_text").alias("text"),
         F.lit("missing_required").alias("reason"),
     )
-    bad_lines = classify_report_lines(lines, headers).where(F.col("reason").isNotNull()).select(
+    bad_lines = parsed.where(F.col("reason").isNotNull()).select(
         "file", "line_no", "text", "reason"
     )
     return bad_files.unionByName(bad_lines)
