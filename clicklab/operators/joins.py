@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-BROADCAST_ROWS = 2_000_000
+# Largest lookup table, in rows, shipped whole to every executor (a string-keyed
+# table of this size takes roughly 50-100 MB there).
+BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> tuple[DataFrame, bool]:
