@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clicklab import spec
 from clicklab.functions import features as fx
 from clicklab.operators import joins
-from clicklab.operators.logistic import compress_patterns, fit_l2_logistic
+from clicklab.operators.logistic import compress_patterns, fit_l2_logistic_path
 
 BIAS = "bias"
 BUCKET = "bucket"
@@ -132,14 +132,27 @@ def train_weights(
     holds the bias and every (block, slot) active in some training row.  Model
     input index 0 is the bias; feature index i is input i + 1.
     """
+    return train_weights_path(training, layout, [l2], label, tol)[0]
+
+
+def train_weights_path(
+    training: DataFrame,
+    layout: FeatureLayout,
+    strengths: list[float],
+    label: str = spec.LABEL,
+    tol: float = 1e-10,
+) -> list[DataFrame]:
+    """Weights tables for several L2 strengths, sharing one pass of pattern building."""
     rows = active_indices(training, layout).select(
         F.concat(F.array(F.lit(0).cast("bigint")), F.transform("active_indices", lambda x: x + 1)).alias("indices"),
         label,
     )
     patterns = compress_patterns(rows, "indices", label)
     # Each block (bias included) contributes at most one active input per row.
-    keys, w = fit_l2_logistic(patterns, float(l2), tol=tol, max_active=len(layout.blocks()))
-    return weights_table(training.sparkSession, keys, w, layout)
+    keys, solutions = fit_l2_logistic_path(
+        patterns, [float(x) for x in strengths], tol=tol, max_active=len(layout.blocks())
+    )
+    return [weights_table(training.sparkSession, keys, w, layout) for w in solutions]
 
 
 def weights_table(spark, keys: np.ndarray, weights: np.ndarray, layout: FeatureLayout) -> DataFrame:

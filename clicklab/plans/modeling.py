@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clicklab import session, spec
 from clicklab.operators import metrics
 from clicklab.operators import vocabulary as voc
-from clicklab.operators.model import FeatureLayout, score, slot_columns, train_weights
+from clicklab.operators.model import FeatureLayout, score, slot_columns, train_weights, train_weights_path
 from clicklab.plans import common
 from clicklab.plans.reports import DEFAULT_CUTOFF, conversion_examples, reports
 from clicklab.sources import example_lines as el
@@ -112,14 +112,11 @@ def tune_l2_strength(
     cols = [spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES]
     train = slot_columns(common.encode(voc.training_rows(examples).select(*cols), vocab), layout)
     held = slot_columns(common.encode(common.labelled_rows(examples, ("eval",)).select(*cols), vocab), layout)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     held = held.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
-    for l2 in strengths:
-        weights = train_weights(train, layout, l2)
+    for l2, weights in zip(strengths, train_weights_path(train, layout, list(strengths))):
         m = metrics.evaluate_scores(score(held, weights, layout))
         results.append(m.select(F.lit(int(l2)).cast("bigint").alias("l2"), "log_loss", "auc").toPandas())
-    train.unpersist()
     held.unpersist()
     return spark.createDataFrame(pd.concat(results, ignore_index=True), "l2 long, log_loss double, auc double")
 
