@@ -8,15 +8,16 @@ from clicklab import session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (
         session.builder("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
+    if not s.sparkContext.getCheckpointDir() and not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # Only a test session without a configured checkpoint folder gets a scratch one.
+        s.sparkContext.setCheckpointDir(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "checkpoints"))
     yield s
     s.stop()
 
