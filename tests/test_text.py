@@ -147,3 +147,13 @@ def test_example_tsv_round_trip(spark, scratch):
     assert "1\t5\tplain\tUS\n" in content
     fields = text_plans.text_files.read_tsv_fields(spark, path, 4).where(F.col("file") == "eval.tsv")
     assert sorted((r.f2, r.f3) for r in fields.collect()) == [("say \"hi\"", "a\tb"), ("two\nlines", "cr\r")]
+
+
+def test_text_lines_keep_carriage_returns(spark, scratch):
+    from clicklab.sources import text_files
+
+    # A value ending in a carriage return is made up for this test.
+    lines = spark.createDataFrame([("a.tsv", "x\ty\r"), ("a.tsv", "z")], "file string, text string")
+    path = os.path.join(scratch, "lines")
+    text_files.write_lines(lines, path)
+    assert sorted(tuple(r) for r in text_files.read_lines(spark, path).collect()) == [("a.tsv", "x\ty\r"), ("a.tsv", "z")]
