@@ -110,3 +110,26 @@ def cross_collisions(slots: DataFrame) -> DataFrame:
     per_pair = active.groupBy("cross", "slot_2", "slot_3").agg(F.count(F.lit(1)).alias("_rows"))
     per_cross = per_pair.groupBy("cross").agg(F.count(F.lit(1)).alias("pairs"), F.sum("_rows").alias("rows"))
     return per_cross.where(F.col("pairs") >= 2)
+
+
+EXAMPLE_CONTENT = ["split", spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES, "logged_at"]
+
+
+def duplicate_rows(examples: DataFrame, content: Sequence[str] = EXAMPLE_CONTENT) -> DataFrame:
+    """Example rows stored more than once with identical content: the row and its copy count."""
+    cols = ["example_id", *content]
+    counted = examples.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1)
+
+
+def id_conflicts(examples: DataFrame, content: Sequence[str] = EXAMPLE_CONTENT) -> DataFrame:
+    """Example ids carried by rows of different content: distinct versions and total rows per id.
+
+    Grouping by id and content first keeps a heavily repeated id from being
+    counted in one task.
+    """
+    versions = examples.groupBy("example_id", *content).agg(F.count(F.lit(1)).alias("_rows"))
+    per_id = versions.groupBy("example_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("_rows").alias("rows")
+    )
+    return per_id.where(F.col("versions") > 1)

@@ -90,3 +90,13 @@ def shuffle_examples(spark: SparkSession, folder: str, seed: int = 20260302) ->
         df.select(*cols, "_row_file", "_row_index"), [F.col("_row_file"), F.col("_row_index")], seed
     )
     return positioned.select(*cols, "position")
+
+
+def duplicate_example_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Example rows delivered more than once (identical in every column), with their copy count."""
+    return summaries.duplicate_rows(common.examples(spark, folder))
+
+
+def example_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Example ids reused by rows of different content, with versions and rows per id."""
+    return summaries.id_conflicts(common.examples(spark, folder))
