@@ -125,6 +125,7 @@ def train_weights(
     l2: float = spec.DEFAULT_L2,
     label: str = spec.LABEL,
     tol: float = 1e-10,
+    weight: str | None = None,
 ) -> DataFrame:
     """Fit the L2 logistic model and return its weights table.
 
@@ -132,7 +133,7 @@ def train_weights(
     holds the bias and every (block, slot) active in some training row.  Model
     input index 0 is the bias; feature index i is input i + 1.
     """
-    return train_weights_path(training, layout, [l2], label, tol)[0]
+    return train_weights_path(training, layout, [l2], label, tol, weight)[0]
 
 
 def train_weights_path(
@@ -141,13 +142,18 @@ def train_weights_path(
     strengths: list[float],
     label: str = spec.LABEL,
     tol: float = 1e-10,
+    weight: str | None = None,
 ) -> list[DataFrame]:
-    """Weights tables for several L2 strengths, sharing one pass of pattern building."""
+    """Weights tables for several L2 strengths, sharing one pass of pattern building.
+
+    With ``weight``, a row counts in the loss as that many identical rows.
+    """
     rows = active_indices(training, layout).select(
         F.concat(F.array(F.lit(0).cast("bigint")), F.transform("active_indices", lambda x: x + 1)).alias("indices"),
         label,
+        *([weight] if weight else []),
     )
-    patterns = compress_patterns(rows, "indices", label)
+    patterns = compress_patterns(rows, "indices", label, weight)
     # Each block (bias included) contributes at most one active input per row.
     keys, solutions = fit_l2_logistic_path(
         patterns, [float(x) for x in strengths], tol=tol, max_active=len(layout.blocks())

@@ -49,23 +49,30 @@ def vocabulary_candidate(value: Column) -> Column:
     return (value != "") & ~value.rlike("[\r\n]")
 
 
-def value_counts(df: DataFrame, columns: Sequence[str] = spec.CATEGORICAL_FEATURES) -> DataFrame:
+def value_counts(
+    df: DataFrame, columns: Sequence[str] = spec.CATEGORICAL_FEATURES, weight: str | None = None
+) -> DataFrame:
     """``(feature, value, frequency)`` of every candidate value; one shuffle for all columns.
 
     Partial aggregation runs before the shuffle, so a value that holds a large
-    share of rows costs one row per map task, not one per occurrence.
+    share of rows costs one row per map task, not one per occurrence.  With
+    ``weight``, each row counts as its weight.
     """
-    values = categorical_values(df, columns).where(vocabulary_candidate(F.col("value")))
-    return values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("frequency"))
+    values = categorical_values(df, columns, keep=[weight] if weight else []).where(
+        vocabulary_candidate(F.col("value"))
+    )
+    measure = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    return values.groupBy("feature", "value").agg(measure.alias("frequency"))
 
 
 def frequent_values(
     examples: DataFrame,
     threshold: int = spec.DEFAULT_THRESHOLD,
     columns: Sequence[str] = spec.CATEGORICAL_FEATURES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Values counted on labelled training rows with frequency >= threshold."""
-    counts = value_counts(training_rows(examples), columns)
+    counts = value_counts(training_rows(examples), columns, weight)
     return counts.where(F.col("frequency") >= threshold)
 
 
@@ -90,9 +97,10 @@ def fit_vocabulary(
     examples: DataFrame,
     threshold: int = spec.DEFAULT_THRESHOLD,
     columns: Sequence[str] = spec.CATEGORICAL_FEATURES,
+    weight: str | None = None,
 ) -> DataFrame:
-    """The vocabulary learned from labelled training rows."""
-    return rank_values(frequent_values(examples, threshold, columns))
+    """The vocabulary learned from labelled training rows (each counting as ``weight``, if given)."""
+    return rank_values(frequent_values(examples, threshold, columns, weight))
 
 
 def clean_vocabulary(vocab: DataFrame) -> DataFrame:

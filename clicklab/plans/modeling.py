@@ -28,11 +28,15 @@ def fitted_model(
     layout: FeatureLayout,
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
+    weight: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(vocabulary, weights) fitted on the labelled training rows of ``examples``."""
-    vocab = voc.fit_vocabulary(examples, threshold)
+    """(vocabulary, weights) fitted on the labelled training rows of ``examples``.
+
+    With ``weight``, each row counts as that many rows in the counts and the loss.
+    """
+    vocab = voc.fit_vocabulary(examples, threshold, weight=weight)
     train = common.encode(voc.training_rows(examples), vocab)
-    return vocab, train_weights(slot_columns(train, layout), layout, l2)
+    return vocab, train_weights(slot_columns(train, layout), layout, l2, weight=weight)
 
 
 def train_and_save(
@@ -41,9 +45,10 @@ def train_and_save(
     layout: FeatureLayout,
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
+    weight: str | None = None,
 ) -> DataFrame:
     """Fit, save transform and model under ``output``, and return the saved weights."""
-    vocab, weights = fitted_model(examples, layout, threshold, l2)
+    vocab, weights = fitted_model(examples, layout, threshold, l2, weight)
     saved.save_transform(vocab, f"{output}/transform", threshold)
     saved.save_model(weights, f"{output}/model", layout)
     return saved.load_model(examples.sparkSession, f"{output}/model")[0]
@@ -127,17 +132,20 @@ def train_and_evaluate_job(
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
     layout: FeatureLayout = FeatureLayout(),
+    weight: str | None = None,
 ) -> DataFrame:
     """Fit vocabulary and model on labelled train rows, evaluate on labelled eval rows.
 
     Writes ``output/transform``, ``output/model`` and ``output/metrics``; returns the
-    metrics read back.
+    metrics read back.  With ``weight``, rows count as that many rows throughout.
     """
     spark = examples.sparkSession
-    weights = train_and_save(examples, output, layout, threshold, l2)
+    weights = train_and_save(examples, output, layout, threshold, l2, weight)
     vocab = saved.load_transform(spark, f"{output}/transform")["vocabulary"]
-    held = common.labelled_rows(examples, ("eval",)).select(spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES)
-    result = metrics.evaluate_scores(score_rows(held, vocab, weights, layout))
+    held = common.labelled_rows(examples, ("eval",)).select(
+        spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES, *([weight] if weight else [])
+    )
+    result = metrics.evaluate_scores(score_rows(held, vocab, weights, layout), weight=weight)
     result.write.mode("overwrite").parquet(f"{output}/metrics")
     return spark.read.parquet(f"{output}/metrics").select(*metrics.METRIC_COLUMNS)
 
@@ -152,10 +160,15 @@ def train_conversion_model_job(
     cutoff: dt.date = DEFAULT_CUTOFF,
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
+    weighted: bool = False,
 ) -> DataFrame:
-    """Train and evaluate the conversion model on examples expanded from reports."""
-    examples = conversion_examples(reports_df, cutoff)
-    return train_and_evaluate_job(examples, output, threshold, l2)
+    """Train and evaluate the conversion model on examples expanded from reports.
+
+    With ``weighted``, conversion counts are carried as row weights instead of
+    copies; the fitted model and the metrics are the same.
+    """
+    examples = conversion_examples(reports_df, cutoff, weighted)
+    return train_and_evaluate_job(examples, output, threshold, l2, weight="weight" if weighted else None)
 
 
 def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:

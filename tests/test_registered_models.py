@@ -171,3 +171,17 @@ def test_shuffle_and_preprocess_positions(spark):
         part = pre.where(F.col("split") == split)
         m = part.count()
         assert sorted(r.position for r in part.select("position").collect()) == list(range(m))
+
+
+def test_weighted_conversions_match_copies(spark, scratch):
+    from clicklab.plans import reports
+
+    folder = data_dir(SCALE)
+    rows = reports.reports(spark, folder)
+    copies = modeling.train_conversion_model_job(rows, os.path.join(scratch, "copies")).first().asDict()
+    weighted = modeling.train_conversion_model_job(rows, os.path.join(scratch, "weighted"), weighted=True).first().asDict()
+    for key, value in copies.items():
+        if value is None:
+            assert weighted[key] is None
+        else:
+            assert weighted[key] == pytest.approx(value, abs=1e-9), key
