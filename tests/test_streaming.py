@@ -1,4 +1,7 @@
-"""Streaming jobs over files that arrive in several steps, with restarts in between."""
+"""Streaming jobs over files that arrive in several steps, with restarts in between.
+
+All rows here are made up for these tests.
+"""
 
 import os
 

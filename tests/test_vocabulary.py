@@ -6,6 +6,7 @@ from clicklab.operators import vocabulary as voc
 from clicklab.operators.ordering import running_totals
 from clicklab.plans import common
 
+# Example rows made up for these tests.
 SCHEMA = "example_id long, split string, clicked long, int_feature_1 long, categorical_feature_2 string, categorical_feature_3 string"
 
 TRAIN = [
