@@ -143,10 +143,12 @@ def train_weights_path(
     label: str = spec.LABEL,
     tol: float = 1e-10,
     weight: str | None = None,
+    dense_limit: int = 4096,
 ) -> list[DataFrame]:
     """Weights tables for several L2 strengths, sharing one pass of pattern building.
 
-    With ``weight``, a row counts in the loss as that many identical rows.
+    With ``weight``, a row counts in the loss as that many identical rows.  Models
+    with more than ``dense_limit`` active inputs are solved with conjugate gradients.
     """
     rows = active_indices(training, layout).select(
         F.concat(F.array(F.lit(0).cast("bigint")), F.transform("active_indices", lambda x: x + 1)).alias("indices"),
@@ -156,7 +158,7 @@ def train_weights_path(
     patterns = compress_patterns(rows, "indices", label, weight)
     # Each block (bias included) contributes at most one active input per row.
     keys, solutions = fit_l2_logistic_path(
-        patterns, [float(x) for x in strengths], tol=tol, max_active=len(layout.blocks())
+        patterns, [float(x) for x in strengths], tol=tol, dense_limit=dense_limit, max_active=len(layout.blocks())
     )
     return [weights_table(training.sparkSession, keys, w, layout) for w in solutions]
 

@@ -185,3 +185,21 @@ def test_weighted_conversions_match_copies(spark, scratch):
             assert weighted[key] is None
         else:
             assert weighted[key] == pytest.approx(value, abs=1e-9), key
+
+
+def test_conjugate_gradient_path_on_stored_tables(spark):
+    from clicklab.operators import vocabulary as voc
+    from clicklab.operators.model import FeatureLayout, slot_columns, train_weights_path
+    from clicklab.plans import common
+
+    folder = data_dir(SCALE)
+    rows = [(c, x, a, b) for s, c, x, a, b in encoded_rows(folder) if s == "train"]
+    ref = newton(rows, 60.0, crosses=True)
+    examples_df = common.examples(spark, folder)
+    layout = FeatureLayout(use_crosses=True)
+    train = slot_columns(common.encode(voc.training_rows(examples_df), voc.fit_vocabulary(examples_df)), layout)
+    weights = train_weights_path(train, layout, [60.0], dense_limit=0)[0]
+    got = {(r.block, r.slot): r.weight for r in weights.collect()}
+    assert set(got) == set(ref)
+    for k, v in ref.items():
+        assert got[k] == pytest.approx(v, abs=1e-7)
