@@ -110,3 +110,20 @@ def test_approx_vocabulary_size(spark):
     got = {r.feature: r.distinct_values for r in voc.approx_vocabulary_size(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert abs(got["categorical_feature_2"] - 500) <= 25
     assert got["categorical_feature_3"] == 0
+
+
+def test_encode_from_saved_transform_checks_raw_schema(spark, scratch):
+    import os
+
+    import pytest
+
+    from clicklab.plans.vocabulary import encode_from_saved
+    from clicklab.sources import saved
+
+    df = examples(spark)
+    path = os.path.join(scratch, "transform")
+    saved.save_transform(voc.fit_vocabulary(df, 2), path, 2)
+    ok = encode_from_saved(spark, path, common.labelled_rows(df, ("eval",)))
+    assert {r.example_id: r.categorical_feature_3_id for r in ok.collect()} == {20: 0, 21: -1, 22: 1, 23: 1, 24: 1}
+    with pytest.raises(ValueError):
+        encode_from_saved(spark, path, df.drop("categorical_feature_3"))
