@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklab.llm import licenses, personal_data, secret_scan, simhash, vectors
+from clicklab.llm import decontaminate, language, licenses, mixing, personal_data, secret_scan, sharding, simhash, tokens, vectors
+from clicklab.llm.work import materialise
+
+#: Bytes of text in one shard at most.
+SHARD_BYTES = 64 << 20
+#: Tokens of a training sequence.
+CONTEXT_TOKENS = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +88,49 @@ def licenses_by_document(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal documents by SimHash, so that one of each can be kept."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a passage of a benchmark item, with the item, so they can be left out of training."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, each shard within a byte limit, for even training input files."""
+    sharded = sharding.assign_shards(_table(spark, folder, "documents").select("doc_id", "text"), SHARD_BYTES)
+    return sharded.drop("text")
+
+
+def language_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; the documents marked as held out aren't learned from."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    dictionaries = language.fit_dictionaries(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), dictionaries).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weights 1, 2, 3 takes from every document."""
+    docs = _table(spark, folder, "documents")
+    rows = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
+    rows = materialise(rows, "mix-sizes")
+    mixed = mixing.with_copies(rows, *mixing.mix(rows))
+    return mixed.select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def tokens_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a training sequence.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = F.coalesce("text", F.lit(""))
+    counted = _table(spark, folder, "documents").select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        tokens.token_count(text, tokenizer).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
