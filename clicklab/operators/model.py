@@ -124,7 +124,7 @@ def train_weights(
     layout: FeatureLayout,
     l2: float = spec.DEFAULT_L2,
     label: str = spec.LABEL,
-    tol: float = 1e-10,
+    tol: float = 1e-13,
     weight: str | None = None,
 ) -> DataFrame:
     """Fit the L2 logistic model and return its weights table.
@@ -141,7 +141,7 @@ def train_weights_path(
     layout: FeatureLayout,
     strengths: list[float],
     label: str = spec.LABEL,
-    tol: float = 1e-10,
+    tol: float = 1e-13,
     weight: str | None = None,
     dense_limit: int = 4096,
 ) -> list[DataFrame]:

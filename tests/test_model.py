@@ -112,3 +112,30 @@ def test_scoring_adds_known_weights(spark):
     assert got[0].logit == pytest.approx(-1.0)
     assert got[1].logit == pytest.approx(-1.0 + 0.5 + 0.25 + 2.0)
     assert got[1].predicted_class == 1 and got[0].predicted_class == 0
+
+
+def _repeated_patterns(spark, times):
+    rows = [([i % 5, 5 + i % 7], float((i * 7) % 4 + 1), float((i * 3) % 5 + 1)) for i in range(60)]
+    return spark.createDataFrame([(x, p * times, n * times) for x, p, n in rows], "indices array<int>, pos double, neg double")
+
+
+@pytest.mark.parametrize("dense_limit", [4096, 1])
+def test_solver_needs_no_more_steps_for_more_rows(spark, monkeypatch, dense_limit):
+    from clicklab.operators import logistic
+
+    passes = []
+    terms = logistic._Passes.newton_terms
+    monkeypatch.setattr(logistic._Passes, "newton_terms", lambda self, *a: passes.append(1) or terms(self, *a))
+    counts = []
+    for times in (1, 1_000_000):
+        passes.clear()
+        logistic.fit_l2_logistic(_repeated_patterns(spark, times), 60.0, dense_limit=dense_limit)
+        counts.append(len(passes))
+    assert counts[1] <= 2 * counts[0] + 2
+
+
+def test_solver_reports_missing_convergence(spark):
+    from clicklab.operators import logistic
+
+    with pytest.raises(RuntimeError, match="no convergence"):
+        logistic.fit_l2_logistic(_repeated_patterns(spark, 1000), 1.0, max_newton=1)
