@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 TAB = "\t"
 # Optional minus sign followed by ASCII decimal digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def strip_one_cr(text: Column) -> Column:
     """Remove a single trailing carriage return."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def split_fields(text: Column, sep: str = TAB) -> Column:

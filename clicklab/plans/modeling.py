@@ -189,7 +189,7 @@ def batch_score_job(
     returns the scores read back.
     """
     lines = spark.read.parquet(*line_paths)
-    parsed = el.classify_example_lines(lines).where(~F.col("labelled")).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = el.classify_example_lines(lines, el.UNLABELLED_FILES).persist(StorageLevel.MEMORY_AND_DISK)
     rows = parsed.where(F.col("reason").isNull()).select("file", "line_no", spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES)
     vocab = voc.clean_vocabulary(spark.read.parquet(vocabulary_path))
     weights = spark.read.parquet(weights_path)

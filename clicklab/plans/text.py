@@ -104,3 +104,8 @@ def select_wide_columns(spark: SparkSession, folder: str) -> DataFrame:
 def wide_to_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Wide lines parsed into typed labelled examples."""
     return wide_lines.wide_to_examples(read_table(spark, folder, "wide_lines"))
+
+
+def quarantine_bad_wide_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide lines that can't be used as labelled examples, with the first reason."""
+    return wide_lines.rejected_wide_examples(read_table(spark, folder, "wide_lines"))

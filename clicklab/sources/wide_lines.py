@@ -53,7 +53,8 @@ def over_wide_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 
 def classify_wide_examples(lines: DataFrame, positions: Sequence[int] = EXAMPLE_FIELDS, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Wide lines cut to the example fields and parsed by the example rules."""
-    p = padded_fields(lines, width)
+    # As in example files, one carriage return at the end of a line isn't part of its last field.
+    p = padded_fields(lines.withColumn("text", tx.strip_one_cr(F.col("text"))), width)
     cut = p.select(
         "file", "line_no", "text", "over_wide",
         *[tx.unquote(F.get(F.col("fields"), i)).alias(n) for i, n in zip(positions, ("_label", "_int", "_c2", "_c3"))],
@@ -66,6 +67,12 @@ def classify_wide_examples(lines: DataFrame, positions: Sequence[int] = EXAMPLE_
     ))
 
 
+def rejected_wide_examples(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Wide lines that don't become examples, with the first reason."""
+    parsed = classify_wide_examples(lines, width=width)
+    return parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "text", "reason")
+
+
 def wide_to_examples(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     parsed = classify_wide_examples(lines, width=width)
     return parsed.where(F.col("reason").isNull()).select(
