@@ -32,6 +32,8 @@ def builder(master: str | None = None, app_name: str = "clicklab") -> SparkSessi
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # JSON objects may repeat a key; the last value counts.
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -42,7 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``.  A session that names none gets a folder
     under its SQL warehouse directory, which a cluster keeps on the same shared
-    storage as its tables; never a machine-local temporary folder.
+    storage as its tables.  On a cluster whose warehouse is a local folder there is no
+    shared storage to fall back on, which is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        local_folder = warehouse.startswith(("file:", "/"))
+        if local_folder and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse}/_clicklab_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

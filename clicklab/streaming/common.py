@@ -56,8 +56,8 @@ def read_epochs(spark: SparkSession, path: str, fmt: str = "parquet", empty_sche
     """All micro-batch outputs under ``path``, with their ``epoch`` column."""
     try:
         return spark.read.format(fmt).option("basePath", path).load(path)
-    except AnalysisException:
-        if empty_schema is None:
+    except AnalysisException as error:
+        if empty_schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], empty_schema + ", epoch long")
 
