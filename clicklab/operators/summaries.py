@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklab import spec
@@ -133,3 +133,31 @@ def id_conflicts(examples: DataFrame, content: Sequence[str] = EXAMPLE_CONTENT)
         F.count(F.lit(1)).alias("versions"), F.sum("_rows").alias("rows")
     )
     return per_id.where(F.col("versions") > 1)
+
+
+def late_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Per event day, the rows delivered after rows with later event times, and their longest delay.
+
+    The latest event time before each delivery needs an order over all deliveries.  It is
+    taken from one row per delivery time, first within each day, then over the days.
+    """
+    latest = deliveries.groupBy("delivered_at").agg(F.max("logged_at").alias("latest"))
+    latest = latest.withColumn("_day", F.to_date("delivered_at"))
+    days = latest.groupBy("_day").agg(F.max("latest").alias("latest"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_day", F.max("latest").over(earlier.orderBy("_day")).alias("_days_before"))
+    same_day = F.max("latest").over(earlier.partitionBy("_day").orderBy("delivered_at"))
+    before = latest.select("delivered_at", "_day", same_day.alias("_same_day")).join(days, "_day")
+    before = before.select("delivered_at", F.greatest("_same_day", "_days_before").alias("_before"))
+    seconds = (F.unix_micros("_before") - F.unix_micros("logged_at")) / 1_000_000
+    late = F.when(F.col("_before") > F.col("logged_at"), seconds)
+    return (
+        deliveries.join(before, "delivered_at")
+        .groupBy(F.to_date("logged_at").alias("event_day"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count(late).alias("late_rows"),
+            (F.count(late) / F.count("*")).alias("late_share"),
+            F.coalesce(F.max(late), F.lit(0.0)).alias("max_delay_seconds"),
+        )
+    )

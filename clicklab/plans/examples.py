@@ -12,7 +12,7 @@ from clicklab.operators import summaries
 from clicklab.operators.model import FeatureLayout, active_indices
 from clicklab.operators.ordering import random_positions
 from clicklab.plans import common
-from clicklab.sources.tables import table_path, with_row_key
+from clicklab.sources.tables import read_table, table_path, with_row_key
 
 CATS = list(spec.CATEGORICAL_FEATURES)
 INT = spec.INT_FEATURES[0]
@@ -100,3 +100,8 @@ def duplicate_example_rows(spark: SparkSession, folder: str) -> DataFrame:
 def example_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Example ids reused by rows of different content, with versions and rows per id."""
     return summaries.id_conflicts(common.examples(spark, folder))
+
+
+def late_arrival_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share and longest delay of late example rows per event day, to size streaming watermarks."""
+    return summaries.late_arrivals(read_table(spark, folder, "example_deliveries"))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "ad_examples", "example_lines", "ad_reports", "report_lines", "wide_lines",
+    "ad_examples", "example_lines", "example_deliveries", "ad_reports", "report_lines", "wide_lines",
     "experiment_configs", "scored_examples", "saved_vocab", "saved_weights",
 )
 
