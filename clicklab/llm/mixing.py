@@ -4,8 +4,8 @@ Every source gets a target number of words; documents are taken at rates that me
 targets while staying as close as possible (in relative entropy of words) to the corpus.  The
 rates are exponentials of dual variables, one for each source, found by Newton's method; the
 dual separates by source, so all sources iterate in parallel.  Rates are rounded to whole
-copies at random by document id, and then single documents are exchanged until each source's
-words are as near to its target as its document sizes allow.
+copies: documents in random order by id get one more copy until the source's target is
+reached, and then single documents are exchanged to come nearer to it.
 
 All work is done by DataFrame functions.  Null texts have size 0; the null source is a source.
 """
@@ -21,6 +21,8 @@ from clicklab.llm.work import materialise
 from clicklab.operators.joins import broadcast_if_small
 
 _NEWTON_STEPS = 60
+#: Parts of a source that are added whole when rates are rounded.
+_PARTS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -60,8 +62,24 @@ def balanced_rate(size: Column, target: Column) -> Column:
     return F.when((size > 0) & (target > 0), F.round(F.exp(dual), 12)).otherwise(0.0)
 
 
+def _draw(row_id: Column | str) -> Column:
+    """A random number from 0 to 1 that is the same on every run."""
+    return F.pmod(F.xxhash64(row_id, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
+
+
+def _rounded_up(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """(``source``, ``extra``): documents drawn below ``extra`` get their rate rounded up."""
+    parts = rows.groupBy("source", F.floor(_draw("id") * _PARTS).alias("part")).agg(F.sum("size").alias("words"))
+    in_order = Window.partitionBy("source").orderBy("part")  # of _PARTS rows at most
+    parts = parts.select("source", "part", F.sum("words").over(in_order).alias("words"))
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    wanted = sources.select(F.col("source").alias("_source"), wanted.alias("wanted"))
+    reached = parts.join(wanted, F.col("source").eqNullSafe(F.col("_source"))).filter("words <= wanted")
+    return reached.groupBy("source").agg(((F.max("part") + 1) / _PARTS).alias("extra"))
+
+
 def mix(
-    rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, exchanges: int = 6
+    rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, exchanges: int = 4
 ) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``rows`` (``id``, ``source``, ``size``): its sources, and the exchanged documents.
 
@@ -69,7 +87,10 @@ def mix(
     copy more or less brings the source nearest to its target.
     """
     targets = source_targets(rows, weights, most)
-    sources = materialise(targets.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"))), "mix-sources")
+    sources = materialise(targets.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"))), "mix-rates")
+    extra = _rounded_up(rows, sources).withColumnRenamed("source", "_source")
+    sources = sources.join(extra, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    sources = materialise(sources.fillna(0.0, "extra"), "mix-sources")
     exchanged = rows.select("id", F.lit(0).alias("change")).limit(0)
     for _ in range(exchanges):
         planned = with_copies(rows, sources, exchanged)
@@ -92,12 +113,11 @@ def with_copies(rows: DataFrame, sources: DataFrame, exchanged: DataFrame) -> Da
     """``rows`` with ``source_size``, ``target``, ``rate`` and ``copies``; copies are the rate rounded up or down."""
     sources, _ = broadcast_if_small(sources.withColumnRenamed("source", "_source"))
     exchanged, _ = broadcast_if_small(exchanged.withColumnRenamed("id", "_id"))
-    draw = F.pmod(F.xxhash64("id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    copies = F.floor("rate") + (_draw("id") < F.col("extra")).cast("long")
     copies = F.greatest(F.floor("rate"), F.least(F.ceil("rate"), copies + F.coalesce("change", F.lit(0))))
     return (
         rows.join(sources, F.col("source").eqNullSafe(F.col("_source")))
         .join(exchanged, F.col("id") == F.col("_id"), "left")
         .withColumn("copies", copies)
-        .drop("_source", "_id", "change")
+        .drop("_source", "_id", "change", "extra")
     )
