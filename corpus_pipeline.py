@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklab.llm import decontaminate, language, mixing, sharding, simhash
@@ -19,39 +19,51 @@ from clicklab.llm.work import materialise
 from clicklab.operators.joins import broadcast_if_small
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    ids, _ = broadcast_if_small(materialise(ids.select("doc_id").distinct(), "left-out"))
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def _key(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, so null and repeated ids don't tie different texts together."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key(docs).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    keys, _ = broadcast_if_small(materialise(keys.select("doc_id").distinct(), "left-out"))
+    return docs.join(keys, _key(docs) == keys["doc_id"], "left_anti")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and longer texts that fit no language of the corpus."""
+    """Drop texts without letters and longer texts that fit no language of the corpus.
+
+    Without any labelled text there are no languages to fit, and all texts with letters stay.
+    """
     found = language.language(F.col("text"), language.fit_dictionaries(docs))
-    return docs.withColumn("_language", found).filter(~F.col("_language.rejected")).select(*docs.columns)
+    return docs.filter(~found["rejected"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once if its row repeats."""
-    found = materialise(simhash.near_duplicates(docs, words=4, radius=4), "near-duplicates")
+    """Keep one document of each group of near duplicates, the same on every run; repeated rows count as duplicates."""
+    found = materialise(simhash.near_duplicates(_keyed(docs), words=4, radius=4), "near-duplicates")
     kept = _without(docs, found.filter("doc_id != component_id"))
-    repeated = found.groupBy("doc_id").count().filter("count > 1")
+    repeated = materialise(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = kept.join(repeated, _key(kept) == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
     return _without(kept, repeated).unionByName(once)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return _without(docs, decontaminate.find_leaks(docs, benchmark))
+    return _without(docs, decontaminate.find_leaks(_keyed(docs), benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out or repeat documents so that the sources' words follow their weights."""
-    rows = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
+    rows = docs.select(_key(docs).alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
     plan = mixing.mix(materialise(rows, "mix-sizes"))
-    whole = docs.select(F.col("doc_id").alias("id"), "source", F.struct(*docs.columns).alias("doc"))
+    whole = docs.select(_key(docs).alias("id"), "source", F.struct(*docs.columns).alias("doc"))
     planned = mixing.with_copies(whole, *plan).filter("copies > 0")
     return planned.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
