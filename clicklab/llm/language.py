@@ -7,6 +7,7 @@ score is the margin to the second, as a share of its bytes; ties go to the langu
 labelled texts.  A text of some length with a narrow margin fits no language and is rejected.
 
 Texts that are null or have no letter have no language (``und``, score 0) and are rejected.
+If nothing was labelled, all texts have no language, but those with letters aren't rejected.
 """
 
 from __future__ import annotations
@@ -70,10 +71,11 @@ def language(text: Column, dictionaries: dict[str, bytes]) -> Column:
             encoders.append(zstandard.ZstdCompressor(compression_params=settings, dict_data=known))
         found = []
         for t in texts:
-            data = _letters(t or "").encode()
-            if not data or not encoders:
-                found.append((UNKNOWN, 0.0, True))
+            letters = any(map(str.isalpha, t or ""))
+            if not letters or not encoders:
+                found.append((UNKNOWN, 0.0, not letters))
                 continue
+            data = _letters(t).encode()
             blocks = [data[i : i + _BLOCK] for i in range(0, len(data), _BLOCK)]
             sizes = {name: sum(len(e.compress(b)) for b in blocks) for name, e in zip(dictionaries, encoders)}
             best, *others = sorted(sizes, key=sizes.get)

@@ -55,7 +55,9 @@ def assign_shards(docs: DataFrame, limit: int, doc_id: str = "doc_id", text: str
     """
     added = ("shard", "n_bytes", "shard_bytes", "shard_rows")
     n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    hashed = docs.drop(*added).select("*", F.xxhash64(doc_id, text).alias("_hash"), n_bytes.alias("n_bytes"))
+    # Packed, so that no name of theirs meets one used here.
+    row = F.struct(*docs.drop(*added).columns).alias("row")
+    hashed = docs.select(row, F.xxhash64(doc_id, text).alias("_hash"), n_bytes.alias("n_bytes"))
     sizes = materialise(hashed.select("_hash", F.col("n_bytes").alias("bytes")), "shard-sizes")
     directory = materialise(shard_directory(sizes, limit), "shard-directory")
     depths = [r[0] for r in directory.select(F.length("shard")).distinct().sort(F.length("shard")).collect()]
@@ -69,9 +71,8 @@ def assign_shards(docs: DataFrame, limit: int, doc_id: str = "doc_id", text: str
     found = F.coalesce(*[F.col(f"_entry{d}") for d in depths]) if depths else F.lit(None).cast(
         "struct<shard:string,shard_bytes:bigint,shard_rows:bigint>"
     )
-    kept = [c for c in docs.columns if c not in added]
-    return placed.select(*kept, "n_bytes", found.alias("_found")).select(
-        *kept, "_found.shard", "n_bytes", "_found.shard_bytes", "_found.shard_rows"
+    return placed.select("row", "n_bytes", found.alias("found")).select(
+        "row.*", "found.shard", "n_bytes", "found.shard_bytes", "found.shard_rows"
     )
 
 

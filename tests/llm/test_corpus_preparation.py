@@ -37,7 +37,9 @@ def test_language_of_odd_texts(spark):
     assert [g[0] for g in got[:6]] == ["und", "und", "und", "aa", "bb", "aa"]
     assert [g[2] for g in got] == [True, True, True, False, False, False, True]
     none = found.select(language.language(F.lit("text"), language.fit_dictionaries(labelled.limit(0))).alias("f"))
-    assert none.select("f.lang").distinct().first()[0] == "und"
+    assert none.select("f.lang", "f.rejected").distinct().collect() == [("und", False)]
+    half = spark.createDataFrame([("\u00bd \u00b2",)], "text string").select(language.language(F.col("text"), dictionaries).alias("f"))
+    assert half.first().f.lang == "und"  # numerals aren't letters
 
 
 def targets_by_sharing(sizes):
@@ -83,10 +85,10 @@ def test_mix_without_words(spark):
 def test_shards_fit_their_limit(spark, scratch):
     rows = [(i, "x" * (i % 90), "own") for i in range(2000)]
     rows += [(9000, "y" * 7000, None), (None, None, None), (9001, "", None)] + [(9002, "same" * 100, None)] * 12
-    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").withColumn("_over", F.lit(1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").withColumn("_hash", F.lit(1))
     sharded = sharding.assign_shards(docs, 3000)
     found = sharded.collect()
-    assert sharded.columns == ["doc_id", "text", "_over", "shard", "n_bytes", "shard_bytes", "shard_rows"]
+    assert sharded.columns == ["doc_id", "text", "_hash", "shard", "n_bytes", "shard_bytes", "shard_rows"]
     assert sorted((r.doc_id or -1, r.text or "") for r in found) == sorted((a or -1, b or "") for a, b, _ in rows)
     sizes, texts = Counter(), defaultdict(set)
     for r in found:
@@ -129,11 +131,33 @@ def test_pipeline_stages_keep_clean_documents(spark):
         if name == "language":
             assert docs.join(kept, "doc_id", "left_anti").filter(F.length("text") > 0).isEmpty()
         if name == "near duplicates":
-            assert kept.select("doc_id").distinct().count() == kept.count()
+            assert kept.select("doc_id", "text").distinct().count() == kept.count()
         if name == "decontamination":
             leaks = queries.decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-            assert kept.count() == docs.join(leaks, "doc_id", "left_anti").count() < docs.count()
+            assert docs.count() > kept.count() >= docs.join(leaks, "doc_id", "left_anti").count()
         docs = kept
     assert docs.count() > 500 and docs.filter("shard is null").isEmpty()
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0, name
+
+
+def test_pipeline_stages_tell_rows_with_one_id_apart(spark, scratch):
+    """Null and repeated ids, repeated rows, and columns named like those the stages use."""
+    def words(seed):
+        return " ".join(random.Random(seed).choices([f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)], k=40))
+
+    leak = words(99)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, words(1)), (None, words(2)), (7, words(3)), (7, words(4)), (8, words(5)), (8, words(5)), (9, words(5))]
+    rows += [(7, leak), (None, leak + " end")]
+    docs = spark.createDataFrame([(*r, None, "s", 0, "x") for r in rows], "doc_id long, text string, lang string, source string, count int, _language string")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["language"](spark, docs, scratch)
+    assert kept.count() == len(rows) and kept.schema == docs.schema
+    kept = stages["near duplicates"](spark, kept, scratch)
+    assert sorted(r.text for r in kept.filter(~F.col("text").startswith(leak)).collect()) == sorted(words(i) for i in range(1, 6))
+    kept = stages["decontamination"](spark, kept, scratch)
+    assert sorted(r.text for r in kept.collect()) == sorted(words(i) for i in range(1, 6))
+    mixed = stages["mixing"](spark, kept, scratch)
+    assert mixed.columns == docs.columns and mixed.count() == 5
+    assert stages["sharding"](spark, mixed, scratch).columns[: len(docs.columns)] == docs.columns
