@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clicklab import spec
 from clicklab.functions import features as fx
 from clicklab.operators import joins
-from clicklab.operators.logistic import compress_patterns, fit_l2_logistic_path
+from clicklab.operators.logistic import compress_patterns, fit_l2_logistic_path, full_newton_steps
 
 BIAS = "bias"
 BUCKET = "bucket"
@@ -150,12 +150,7 @@ def train_weights_path(
     With ``weight``, a row counts in the loss as that many identical rows.  Models
     with more than ``dense_limit`` active inputs are solved with conjugate gradients.
     """
-    rows = active_indices(training, layout).select(
-        F.concat(F.array(F.lit(0).cast("bigint")), F.transform("active_indices", lambda x: x + 1)).alias("indices"),
-        label,
-        *([weight] if weight else []),
-    )
-    patterns = compress_patterns(rows, "indices", label, weight)
+    patterns = _patterns(training, layout, label, weight)
     # Each block (bias included) contributes at most one active input per row.
     keys, solutions = fit_l2_logistic_path(
         patterns, [float(x) for x in strengths], tol=tol, dense_limit=dense_limit, max_active=len(layout.blocks())
@@ -163,6 +158,25 @@ def train_weights_path(
     return [weights_table(training.sparkSession, keys, w, layout) for w in solutions]
 
 
+def weights_by_step(
+    training: DataFrame, layout: FeatureLayout, l2: float = spec.DEFAULT_L2, label: str = spec.LABEL
+) -> list[DataFrame]:
+    """Weights tables after each full Newton step from zero, until the weights settle."""
+    patterns = _patterns(training, layout, label, None)
+    keys, after = full_newton_steps(patterns, float(l2), max_active=len(layout.blocks()))
+    return [weights_table(training.sparkSession, keys, w, layout) for w in after]
+
+
+def _patterns(training: DataFrame, layout: FeatureLayout, label: str, weight: str | None) -> DataFrame:
+    """Distinct sets of model inputs (0 is the bias) with their counts."""
+    rows = active_indices(training, layout).select(
+        F.concat(F.array(F.lit(0).cast("bigint")), F.transform("active_indices", lambda x: x + 1)).alias("indices"),
+        label,
+        *([weight] if weight else []),
+    )
+    return compress_patterns(rows, "indices", label, weight)
+
+
 def weights_table(spark, keys: np.ndarray, weights: np.ndarray, layout: FeatureLayout) -> DataFrame:
     """Model input indices and weights as ``(block, slot, weight)`` rows.
 

@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from clicklab import session, spec
 from clicklab.operators import metrics
 from clicklab.operators import vocabulary as voc
-from clicklab.operators.model import FeatureLayout, score, slot_columns, train_weights, train_weights_path
-from clicklab.plans import common
+from clicklab.operators.model import (
+    BUCKET,
+    FeatureLayout,
+    score,
+    slot_columns,
+    slot_name,
+    train_weights,
+    train_weights_path,
+    weights_by_step,
+)
+from clicklab.plans import common, preprocess
 from clicklab.plans.reports import DEFAULT_CUTOFF, conversion_examples, reports
 from clicklab.sources import example_lines as el
 from clicklab.sources import saved
@@ -126,6 +135,57 @@ def tune_l2_strength(
     return spark.createDataFrame(pd.concat(results, ignore_index=True), "l2 long, log_loss double, auc double")
 
 
+def training_convergence(
+    spark: SparkSession, folder: str, threshold: int = spec.DEFAULT_THRESHOLD, l2: float = spec.DEFAULT_L2
+) -> DataFrame:
+    """Held-out log loss and AUC after each Newton step, to show how many steps a fit needs."""
+    examples = common.examples(spark, folder)
+    layout = FeatureLayout()
+    vocab = voc.fit_vocabulary(examples, threshold)
+    train = slot_columns(common.encode(voc.training_rows(examples), vocab), layout)
+    held = slot_columns(common.encode(common.labelled_rows(examples, ("eval",)), vocab), layout)
+    # Rows with equal features get equal scores: count them once, score the few that are left.
+    slots = [BUCKET, *map(slot_name, layout.categoricals)]
+    held = held.groupBy(spec.LABEL, *slots).agg(F.count("*").alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
+    for step, weights in enumerate(weights_by_step(train, layout, l2), 1):
+        found = metrics.evaluate_scores(score(held, weights, layout), weight="rows").first()
+        results.append((step, found["log_loss"], found["auc"]))
+    held.unpersist()
+    return spark.createDataFrame(results, "step int, log_loss double, auc double")
+
+
+def train_from_encoded_job(
+    spark: SparkSession,
+    preprocessed: str,
+    output: str,
+    l2: float = spec.DEFAULT_L2,
+    layout: FeatureLayout = FeatureLayout(),
+) -> DataFrame:
+    """Fit the model on the encoded train files of a ``preprocess_job`` folder; evaluate it on its eval files.
+
+    Writes ``output/model``, ``output/metrics`` and, so that ``output`` alone can score raw
+    rows, a copy of the saved transform.  Returns the saved weights.
+    """
+
+    def rows(split: str) -> DataFrame:
+        return slot_columns(common.labelled_rows(preprocess.read_encoded(spark, preprocessed, split), (split,)), layout)
+
+    saved.save_model(train_weights(rows("train"), layout, l2), f"{output}/model", layout)
+    transform = saved.load_transform(spark, f"{preprocessed}/transform")
+    saved.save_transform(transform["vocabulary"], f"{output}/transform", transform["params"]["threshold"])
+    weights = saved.load_model(spark, f"{output}/model")[0]
+    metrics.evaluate_scores(score(rows("eval"), weights, layout)).write.mode("overwrite").parquet(f"{output}/metrics")
+    return weights
+
+
+def train_from_encoded_files(spark: SparkSession, folder: str, threshold: int = spec.DEFAULT_THRESHOLD) -> DataFrame:
+    """Weights of the model trained on the files that preprocessing wrote."""
+    encoded = session.new_work_dir(spark, "preprocess-train")
+    preprocess.preprocess_job(spark, [table_path(folder, "example_lines")], encoded, threshold)
+    return train_from_encoded_job(spark, encoded, session.new_work_dir(spark, "model-encoded"))
+
+
 def train_and_evaluate_job(
     examples: DataFrame,
     output: str,

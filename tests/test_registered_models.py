@@ -139,6 +139,31 @@ def test_train_and_evaluate_and_tuning(spark):
                     assert got[key] == pytest.approx(value, abs=1e-7), key
 
 
+def test_convergence_by_step(spark):
+    folder = data_dir(SCALE)
+    rows = encoded_rows(folder)
+    w = newton([(c, x, a, b) for s, c, x, a, b in rows if s == "train"], 60.0)
+    m = metric_values([(c, score(w, x, a, b)) for s, c, x, a, b in rows if s == "eval"])
+    steps = modeling.training_convergence(spark, folder).sort("step").collect()
+    assert [r.step for r in steps] == list(range(1, len(steps) + 1)) and 3 <= len(steps) <= 12
+    assert (steps[-1].log_loss, steps[-1].auc) == pytest.approx((m["log_loss"], m["auc"]), abs=1e-7)
+    assert abs(steps[0].log_loss - m["log_loss"]) > abs(steps[-2].log_loss - m["log_loss"])
+
+
+def test_train_from_encoded_files(spark, scratch):
+    source = os.path.join(data_dir(SCALE), "example_lines.parquet")
+    pre = preprocess.preprocess_job(spark, [source], f"{scratch}/pre", threshold=20)
+    names = ["split", "clicked", "int_feature_1", "categorical_feature_2_id", "categorical_feature_3_id"]
+    rows = [tuple(r) for r in pre.select(*names).collect() if r.clicked in (0, 1)]
+    ref = newton([r[1:] for r in rows if r[0] == "train"], 60.0)
+    weights = modeling.train_from_encoded_job(spark, f"{scratch}/pre", f"{scratch}/model")
+    got = {(r.block, r.slot): r.weight for r in weights.collect()}
+    assert got == pytest.approx(ref, abs=1e-7)
+    m = metric_values([(c, score(ref, x, a, b)) for s, c, x, a, b in rows if s == "eval"])
+    found = spark.read.parquet(f"{scratch}/model/metrics").first()
+    assert (found["rows"], found["log_loss"], found["auc"]) == pytest.approx((m["rows"], m["log_loss"], m["auc"]), abs=1e-7)
+
+
 def test_train_conversion_model(spark):
     folder = data_dir(SCALE)
     con = duck(folder)
