@@ -78,3 +78,26 @@ def wide_to_examples(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(
         "file", "line_no", spec.LABEL, *spec.INT_FEATURES, *spec.CATEGORICAL_FEATURES
     )
+
+
+def classify_typed_lines(lines: DataFrame, columns: spec.ExampleSpec) -> DataFrame:
+    """Wide lines with exactly the label, integers and categoricals of ``columns``, parsed by the example rules.
+
+    Rejected lines keep their text and have the first ``reason``; accepted ones have neither.
+    """
+    names = [columns.label, *columns.integers]
+    split = tx.split_fields(tx.strip_one_cr(F.col("text")))
+    fields = lines.select("file", "line_no", "text", F.transform(split, tx.unquote).alias("_fields"))
+    numbers = F.transform(F.slice("_fields", 1, len(names)), lambda f: F.struct(f.alias("text"), tx.parse_integer(f).alias("value")))
+    typed = tx.parsed_rows(fields.withColumn("_numbers", numbers))
+    label = F.get("_numbers", F.lit(0))
+    reason = (
+        F.when(F.size("_fields") != len(names) + len(columns.categoricals), "field_count")
+        .when(label["text"] == "", "label_missing")
+        .when(F.exists("_numbers", lambda n: (n["text"] != "") & n["value"].isNull()), "bad_integer")
+    )
+    return typed.select(
+        "file", "line_no", F.when(reason.isNotNull(), F.col("text")).alias("text"), reason.alias("reason"),
+        *[F.coalesce(F.get("_numbers", F.lit(i))["value"], F.lit(spec.INT_DEFAULT).cast("bigint")).alias(n) for i, n in enumerate(names)],
+        *[F.get("_fields", F.lit(i)).alias(c) for i, c in enumerate(columns.categoricals, len(names))],
+    )
