@@ -229,8 +229,11 @@ def score(
     logit = F.lit(bias)
     for t in terms:
         logit = logit + t
-    out = out.withColumn("logit", logit).drop(*[f"_w{i}" for i in range(len(block_cols))])
-    prob = fx.sigmoid(F.col("logit"))
-    return out.withColumn("probability", prob).withColumn(
+    return with_prediction(out.withColumn("logit", logit).drop(*[f"_w{i}" for i in range(len(block_cols))]))
+
+
+def with_prediction(df: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``predicted_class`` to rows with a ``logit``."""
+    return df.withColumn("probability", fx.sigmoid(F.col("logit"))).withColumn(
         "predicted_class", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint")
     )

@@ -1,4 +1,4 @@
-"""Preprocessing of wide example files with any number of integer and categorical columns."""
+"""Preprocessing, training and scoring of wide example files with any number of integer and categorical columns."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklab import session, spec
+from clicklab.operators import metrics
 from clicklab.operators import vocabulary as voc
 from clicklab.operators.ordering import random_positions
+from clicklab.operators.wide_model import WideFeatures, score_wide, train_wide_weights
+from clicklab.plans import common
 from clicklab.sources import saved
 from clicklab.sources.tables import table_path
 from clicklab.sources.wide_lines import classify_typed_lines
@@ -71,3 +74,59 @@ def preprocess_wide_files(
         F.array(*columns.integers).alias("integers"),
         F.array(*map(spec.id_column, columns.categoricals)).alias("category_ids"),
     )
+
+
+def _saved_columns(params: dict) -> spec.ExampleSpec:
+    return spec.ExampleSpec(params["label"], tuple(params["integers"]), tuple(params["categoricals"]))
+
+
+def train_wide_job(
+    spark: SparkSession,
+    preprocessed: str,
+    output: str,
+    crosses: Sequence[Sequence[int]] = (),
+    l2: float = spec.DEFAULT_L2,
+) -> DataFrame:
+    """Fit the model on the encoded train rows of a ``preprocess_wide_job`` folder; evaluate it on its eval rows.
+
+    ``crosses`` are tuples of feature numbers (see ``clicklab.operators.wide_model``).  Writes
+    ``output/weights``, ``output/crosses``, ``output/metrics`` and a copy of the transform, so that
+    ``output`` alone can score raw lines.  Returns the saved weights.
+    """
+    transform = saved.load_transform(spark, f"{preprocessed}/transform")
+    params = transform["params"]
+    columns = _saved_columns(params)
+    features = WideFeatures(columns.integers, columns.categoricals, tuple(map(tuple, crosses)))
+    saved.save_transform(transform["vocabulary"], f"{output}/transform", params["threshold"], columns)
+    saved.write_json(spark, f"{output}/crosses", features.crosses)
+
+    encoded = spark.read.parquet(f"{preprocessed}/encoded")
+    train_wide_weights(common.labelled_rows(encoded, ("train",)), features, l2).write.mode("overwrite").parquet(f"{output}/weights")
+    weights = spark.read.parquet(f"{output}/weights")
+    scored = score_wide(common.labelled_rows(encoded, ("eval",)), weights, features, [columns.label])
+    metrics.evaluate_scores(scored).write.mode("overwrite").parquet(f"{output}/metrics")
+    return weights
+
+
+def score_wide_lines(lines: DataFrame, model: str) -> DataFrame:
+    """Raw wide lines (file, line_no, text) scored with a ``train_wide_job`` folder; rejected lines are left out."""
+    spark = lines.sparkSession
+    transform = saved.load_transform(spark, f"{model}/transform")
+    params = transform["params"]
+    columns = _saved_columns(params)
+    features = WideFeatures(columns.integers, columns.categoricals, tuple(map(tuple, saved.read_json(spark, f"{model}/crosses"))))
+    rows = classify_typed_lines(lines, columns).where(F.col("reason").isNull())
+    encoded = voc.encode_categoricals(rows, transform["vocabulary"], columns.categoricals)
+    return score_wide(encoded, spark.read.parquet(f"{model}/weights"), features, ["file", "line_no"])
+
+
+def train_wide_model(
+    spark: SparkSession,
+    folder: str,
+    crosses: Sequence[Sequence[int]] = ((14, 15), (1, 40)),
+    threshold: int = spec.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Weights of the model on all columns of the wide files and the given crosses."""
+    encoded = session.new_work_dir(spark, "preprocess-wide")
+    preprocess_wide_job(spark, [table_path(folder, "wide_lines")], encoded, column_layout(13, 26), threshold)
+    return train_wide_job(spark, encoded, session.new_work_dir(spark, "model-wide"), crosses)

@@ -1,10 +1,16 @@
 """Wide files with a configurable column layout against a plain Python version."""
 
+import hashlib
 import os
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from clicklab.operators.wide_model import WideFeatures
 from clicklab.plans import wide
+from tests.test_registered_models import bucket
 
 MOST = 2**63
 
@@ -54,3 +60,49 @@ def test_other_layout_and_quarantine(spark, scratch):
     assert sorted(r.position for r in got.filter("split = 'train'").collect()) == list(range(sum(r[2] == "train" for r in rows)))
     reasons = {r.line_no: r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
     assert reasons == {i + 9: r for i, t in enumerate(texts) if (r := parse(t, 2, 3)[0])}
+
+
+def test_model_with_crosses(spark, scratch):
+    """Weights, metrics and scores of raw lines against a dense fit of the same inputs."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = spark.read.parquet(f"{folder}/wide_lines.parquet")
+    encoded = wide.preprocess_wide_job(spark, [f"{folder}/wide_lines.parquet"], f"{scratch}/pre", wide.column_layout(13, 26), 5)
+    crosses = ((14, 15), (1, 40), (2, 3, 16))
+    weights = wide.train_wide_job(spark, f"{scratch}/pre", f"{scratch}/model", crosses, l2=20)
+
+    def inputs(r):
+        slots = [bucket(r[f"int_feature_{i}"]) for i in range(1, 14)]
+        slots += [i % 10000 if (i := r[f"categorical_feature_{c}_id"]) >= 0 else None for c in range(14, 40)]
+        for cross in crosses:
+            members = [slots[m - 1] for m in cross]
+            digest = hashlib.md5("|".join(map(str, members)).encode()).hexdigest()
+            slots.append(None if None in members else int(digest[:15], 16) % 1_000_000)
+        return [(0, 0), *[(i, s) for i, s in enumerate(slots, 1) if s is not None]]
+
+    rows = [(r.split, r.file, r.line_no, r.clicked, inputs(r)) for r in encoded.collect() if r.clicked in (0, 1)]
+    train = [r for r in rows if r[0] == "train"]
+    keys = {k: i for i, k in enumerate(sorted({k for r in train for k in r[4]}))}
+    x, y = np.zeros((len(train), len(keys))), np.array([r[3] for r in train])
+    for i, r in enumerate(train):
+        x[i, [keys[k] for k in r[4]]] = 1
+    w = np.zeros(len(keys))
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + 20 * np.eye(len(keys)), x.T @ (p - y) + 20 * w)
+    found = {(r.feature, r.slot): r.weight for r in weights.collect()}
+    assert found == pytest.approx({k: w[i] for k, i in keys.items()}, abs=1e-8)
+
+    logits = {(r[1], r[2]): sum(found.get(k, 0) for k in r[4]) for r in rows}
+    scores = {(r.file, r.line_no): r.logit for r in wide.score_wide_lines(lines, f"{scratch}/model").collect()}
+    assert {k: scores[k] for k in logits} == pytest.approx(logits, abs=1e-8)
+    quality = spark.read.parquet(f"{scratch}/model/metrics").first()
+    held = [(r[3], 1 / (1 + np.exp(-logits[r[1:3]]))) for r in rows if r[0] == "eval"]
+    assert quality.rows == len(held) > 0
+    assert quality.log_loss == pytest.approx(-np.mean([np.log(p if y else 1 - p) for y, p in held]))
+
+
+def test_crosses_name_earlier_features():
+    for cross in [(1,), (1, 4), (0, 1)]:
+        with pytest.raises(ValueError):
+            WideFeatures(("a",), ("b", "c"), (cross,))
+    assert WideFeatures(("a",), ("b", "c"), ((1, 2), (3, 4))).count == 5
