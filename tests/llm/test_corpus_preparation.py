@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,18 +84,17 @@ def test_mix_without_words(spark):
 
 def test_shards_fit_their_limit(spark, scratch):
     rows = [(i, "x" * (i % 90), "own") for i in range(2000)]
-    rows += [(9000, "y" * 7000, None), (None, None, None), (9001, "", None)] + [(9002, "same" * 100, None)] * 12
+    rows += [(9000, "y" * 7000, None), (None, None, None), (9001, "", None)] + [(9002, "same" * 100, None)] * 1000 + [(None, "twice" * 400, None)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").withColumn("_hash", F.lit(1))
     sharded = sharding.assign_shards(docs, 3000)
     found = sharded.collect()
     assert sharded.columns == ["doc_id", "text", "_hash", "shard", "n_bytes", "shard_bytes", "shard_rows"]
     assert sorted((r.doc_id or -1, r.text or "") for r in found) == sorted((a or -1, b or "") for a, b, _ in rows)
-    sizes, texts = Counter(), defaultdict(set)
+    sizes, count = Counter(), Counter(r.shard for r in found)
     for r in found:
         sizes[r.shard] += r.n_bytes
-        texts[r.shard].add(r.text)
-    assert all(sizes[r.shard] == r.shard_bytes for r in found)
-    assert all(n <= 3000 or len(texts[s]) == 1 for s, n in sizes.items())
+    assert all((sizes[r.shard], count[r.shard]) == (r.shard_bytes, r.shard_rows) for r in found)
+    assert all(n <= 3000 or count[s] == 1 for s, n in sizes.items())
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
     sharding.write_shards(sharded, f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
