@@ -53,7 +53,6 @@ _DISGUISES = re.compile(
     r"|(?P<digit>\b" + _DIGIT + r"\b(?=[ -]{1,2}(?:" + _DIGIT + r"\b|[0-9]))|(?<=[ -])" + _DIGIT + r"\b)",
     re.IGNORECASE,
 )
-_MAYBE_DISGUISED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]|\sdot\s|\b" + _DIGIT + "[ -]{1,2}" + _DIGIT + r"\b", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -108,7 +107,7 @@ def normalise(text: str, forms: dict[int, str]) -> tuple[str, Callable[[int, int
         text = text.translate(forms)  # one character for one: offsets stay
     plain = {"at": "@", "dot": ".", "plus": "+"}
     pieces, starts, shifts, at, length = [], [0], [(0, 0)], 0, 0
-    for m in _DISGUISES.finditer(text) if _MAYBE_DISGUISED.search(text) else ():
+    for m in _DISGUISES.finditer(text):
         new = plain.get(m.lastgroup) or _DIGIT_WORDS[m[0].lower()]
         pieces += [text[at : m.start()], new]
         length += m.start() - at
