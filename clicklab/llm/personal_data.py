@@ -4,7 +4,8 @@ Addresses, IPs, card and phone numbers are searched twice: in the text as it sta
 a normalised copy in which look-alike characters, spelled digits and "at"/"dot" disguises
 are written plainly.  Each replacement records the stretch it came from, so a span of the
 normalised copy maps back to the characters of the source.  Spans of the plain search always
-stay; the second search adds those that overlap none of their kind.
+stay; the second search adds those that none of their kind covers, so a partly disguised
+identifier is also listed whole.  A digit word right after a number counts as part of it.
 
 Offsets count code points; ends are exclusive.  Null and empty texts have no spans.
 """
@@ -132,10 +133,12 @@ def all_spans(text: str, forms: dict[int, str]) -> tuple[list[Span], list[Span]]
     plain, back = normalise(text, forms)
     if plain == text:
         return base, []
-    added = []
+    added, known = [], sorted(base)
     for kind, start, end in plain_spans(plain):
         start, end = back(start, end)
-        if not any(k == kind and s < end and start < e for k, s, e in base):
+        # Spans of one kind don't overlap: only the last that starts no later can cover this one.
+        before = bisect_right(known, (kind, start, len(text))) - 1
+        if before < 0 or known[before][0] != kind or known[before][2] < end:
             added.append((kind, start, end))
     return base, added
 
