@@ -4,8 +4,12 @@ Every source gets a target number of words; documents are taken at rates that me
 targets while staying as close as possible (in relative entropy of words) to the corpus.  The
 rates are exponentials of dual variables, one for each source, found by Newton's method; the
 dual separates by source, so all sources iterate in parallel.  Rates are rounded to whole
-copies: documents in random order by id get one more copy until the source's target is
-reached, and then single documents are exchanged to come nearer to it.
+copies by size, the largest documents first: of each size class, documents in random order get one
+more copy until its share of the target is reached as nearly as they allow, and the smaller
+ones make up for what is left.  Then single documents are exchanged to come nearer still.
+
+Rows are drawn by id, source and size.  Rows equal in all three, such as many without an id, are
+numbered and drawn by their numbers, so the plan doesn't depend on how the table is partitioned.
 
 All work is done by DataFrame functions.  Null texts have size 0; the null source is a source.
 """
@@ -21,7 +25,7 @@ from clicklab.llm.work import materialise
 from clicklab.operators.joins import broadcast_if_small
 
 _NEWTON_STEPS = 60
-#: Parts of a source that are added whole when rates are rounded.
+#: Parts of a size class that are added whole when rates are rounded.
 _PARTS = 1024
 
 
@@ -62,38 +66,82 @@ def balanced_rate(size: Column, target: Column) -> Column:
     return F.when((size > 0) & (target > 0), F.round(F.exp(dual), 12)).otherwise(0.0)
 
 
-def _draw(row_id: Column | str) -> Column:
-    """A random number from 0 to 1 that is the same on every run."""
-    return F.pmod(F.xxhash64(row_id, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
+def _alike() -> Column:
+    return F.xxhash64("id", "source", "size")
+
+
+def _with_draws(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with ``_row``, a hash of their own that is the same on every run; ``repeated``: ``_alike`` of equal rows."""
+    rows = rows.withColumn("_alike", _alike())
+    if repeated.isEmpty():
+        return rows.withColumn("_row", F.xxhash64("_alike", F.lit(0).cast("long"))).drop("_alike")
+    repeated, _ = broadcast_if_small(repeated)
+    single = rows.join(repeated, "_alike", "left_anti").withColumn("_number", F.lit(0).cast("long"))
+    # Equal rows are numbered from 0 slice by slice, so that many of them don't meet in one task.
+    equal = rows.join(repeated, "_alike", "left_semi").withColumn("_at", F.monotonically_increasing_id())
+    equal = materialise(equal.withColumn("_slice", F.shiftright("_at", 33)), "mix-equal-rows")
+    before = Window.partitionBy("_alike").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = equal.groupBy("_alike", "_slice").agg(F.count("*").alias("_rows"))
+    slices = slices.select("_alike", "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_alike", "_slice").orderBy("_at")) - 1
+    equal = equal.withColumn("_number", within).join(slices, ["_alike", "_slice"])
+    equal = equal.withColumn("_number", F.col("_number") + F.col("_before")).select(*single.columns)
+    return single.unionByName(equal).withColumn("_row", F.xxhash64("_alike", "_number")).drop("_alike", "_number")
+
+
+def _draw() -> Column:
+    """A random number from 0 to 1 for each row."""
+    return F.pmod("_row", F.lit(1 << 30)) / float(1 << 30)
+
+
+def _size_class() -> Column:
+    """Binary digits of the size: sizes of one class differ by a factor below 2."""
+    return F.length(F.bin("size"))
 
 
 def _rounded_up(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """(``source``, ``extra``): documents drawn below ``extra`` get their rate rounded up."""
-    parts = rows.groupBy("source", F.floor(_draw("id") * _PARTS).alias("part")).agg(F.sum("size").alias("words"))
-    in_order = Window.partitionBy("source").orderBy("part")  # of _PARTS rows at most
-    parts = parts.select("source", "part", F.sum("words").over(in_order).alias("words"))
-    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
-    wanted = sources.select(F.col("source").alias("_source"), wanted.alias("wanted"))
-    reached = parts.join(wanted, F.col("source").eqNullSafe(F.col("_source"))).filter("words <= wanted")
-    return reached.groupBy("source").agg(((F.max("part") + 1) / _PARTS).alias("extra"))
+    """(``source``, ``extra``): documents drawn below ``extra`` of their size class get their rate rounded up."""
+    parts = rows.groupBy("source", _size_class().alias("class"), F.floor(_draw() * _PARTS).alias("part")).agg(F.sum("size").alias("words"))
+    in_order = Window.partitionBy("source", "class").orderBy("part")  # of _PARTS rows at most
+    stop = F.struct(F.sum("words").over(in_order).alias("words"), ((F.col("part") + 1) / _PARTS).alias("below"))
+    stops = parts.select("source", "class", stop.alias("stop")).groupBy("source", "class")
+    classes = stops.agg(F.max("stop.words").alias("words"), F.collect_list("stop").alias("stops"))
+    none = F.array(F.struct(F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("below")))
+    by_size = F.struct("class", "words", F.concat(none, "stops").alias("stops"))
+    classes = classes.groupBy("source").agg(F.sort_array(F.collect_list(by_size), asc=False).alias("classes"))
+    shares = sources.select(F.col("source").alias("_source"), (F.col("rate") - F.floor("rate")).alias("share"))
+
+    def fill(state: Column, sizes: Column) -> Column:
+        wanted = state["left"] + F.col("share") * sizes["words"]
+        nearest = F.array_min(
+            F.transform(sizes["stops"], lambda s: F.struct(F.abs(s["words"] - wanted).alias("off"), s["below"].alias("below"), s["words"].alias("words")))
+        )
+        chosen = F.struct(sizes["class"].alias("class"), nearest["below"].alias("below"))
+        return F.struct((wanted - nearest["words"]).alias("left"), F.concat(state["extra"], F.array(chosen)).alias("extra"))
+
+    start = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<struct<class:int,below:double>>").alias("extra"))
+    filled = classes.join(shares, F.col("source").eqNullSafe(F.col("_source")))
+    return filled.select("source", F.map_from_entries(F.aggregate("classes", start, fill)["extra"]).alias("extra"))
 
 
 def mix(
     rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, exchanges: int = 4
-) -> tuple[DataFrame, DataFrame]:
-    """Plan a mix of ``rows`` (``id``, ``source``, ``size``): its sources, and the exchanged documents.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plan a mix of ``rows`` (``id``, ``source``, ``size``): its sources, the exchanged documents, and which rows are equal.
 
     ``with_copies`` applies the plan.  Each exchange picks, for every source, the one document whose
     copy more or less brings the source nearest to its target.
     """
     targets = source_targets(rows, weights, most)
     sources = materialise(targets.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"))), "mix-rates")
+    repeated = materialise(rows.groupBy(_alike().alias("_alike")).count().filter("count > 1").select("_alike"), "mix-repeated")
+    rows = materialise(_with_draws(rows, repeated), "mix-draws")
     extra = _rounded_up(rows, sources).withColumnRenamed("source", "_source")
     sources = sources.join(extra, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    sources = materialise(sources.fillna(0.0, "extra"), "mix-sources")
-    exchanged = rows.select("id", F.lit(0).alias("change")).limit(0)
+    sources = materialise(sources, "mix-sources")
+    exchanged = rows.select("_row", F.lit(0).alias("change")).limit(0)
     for _ in range(exchanges):
-        planned = with_copies(rows, sources, exchanged)
+        planned = _planned(rows, sources, exchanged)
         missing = planned.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
         missing, _ = broadcast_if_small(materialise(missing.withColumnRenamed("source", "_source"), "mix-missing"))
         change = F.when(F.col("copies") > F.floor("rate"), -1).when(F.col("copies") < F.ceil("rate"), 1)
@@ -102,22 +150,29 @@ def mix(
             planned.join(missing, F.col("source").eqNullSafe(F.col("_source")))
             .filter(after < F.abs("missing"))
             .groupBy("source")
-            .agg(F.min(F.struct(after.alias("after"), "id", change.alias("change"))).alias("best"))
+            .agg(F.min(F.struct(after.alias("after"), "_row", change.alias("change"))).alias("best"))
         )
-        exchanged = exchanged.unionByName(best.select("best.id", "best.change")).groupBy("id").agg(F.sum("change").alias("change"))
+        exchanged = exchanged.unionByName(best.select("best._row", "best.change")).groupBy("_row").agg(F.sum("change").alias("change"))
         exchanged = materialise(exchanged, "mix-exchanged")
-    return sources, exchanged
+    return sources, exchanged, repeated
+
+
+def with_copies(rows: DataFrame, sources: DataFrame, exchanged: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with ``source_size``, ``target``, ``rate`` and ``copies``; copies are the rate rounded up or down.
+
+    They are the rows of the plan, and may have more columns.
+    """
+    return _planned(_with_draws(rows, repeated), sources, exchanged).drop("_row")
 
 
-def with_copies(rows: DataFrame, sources: DataFrame, exchanged: DataFrame) -> DataFrame:
-    """``rows`` with ``source_size``, ``target``, ``rate`` and ``copies``; copies are the rate rounded up or down."""
+def _planned(rows: DataFrame, sources: DataFrame, exchanged: DataFrame) -> DataFrame:
     sources, _ = broadcast_if_small(sources.withColumnRenamed("source", "_source"))
-    exchanged, _ = broadcast_if_small(exchanged.withColumnRenamed("id", "_id"))
-    copies = F.floor("rate") + (_draw("id") < F.col("extra")).cast("long")
+    exchanged, _ = broadcast_if_small(exchanged.withColumnRenamed("_row", "_exchanged"))
+    copies = F.floor("rate") + (_draw() < F.element_at("extra", _size_class())).cast("long")
     copies = F.greatest(F.floor("rate"), F.least(F.ceil("rate"), copies + F.coalesce("change", F.lit(0))))
     return (
         rows.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .join(exchanged, F.col("id") == F.col("_id"), "left")
+        .join(exchanged, F.col("_row") == F.col("_exchanged"), "left")
         .withColumn("copies", copies)
-        .drop("_source", "_id", "change", "extra")
+        .drop("_source", "_exchanged", "change", "extra")
     )

@@ -61,9 +61,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out or repeat documents so that the sources' words follow their weights."""
-    rows = docs.select(_key(docs).alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
-    plan = mixing.mix(materialise(rows, "mix-sizes"))
-    whole = docs.select(_key(docs).alias("id"), "source", F.struct(*docs.columns).alias("doc"))
+    size = mixing.word_count(F.col("text")).alias("size")
+    whole = docs.select(_key(docs).alias("id"), "source", size, F.struct(*docs.columns).alias("doc"))
+    plan = mixing.mix(materialise(whole.drop("doc"), "mix-sizes"))
     planned = mixing.with_copies(whole, *plan).filter("copies > 0")
     return planned.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 

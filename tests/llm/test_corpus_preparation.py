@@ -76,6 +76,22 @@ def test_mix_meets_its_targets(spark):
     assert sorted((r.id, r.copies) for r in again) == sorted((r.id, r.copies) for r in mixed)
 
 
+def test_mix_of_skewed_sizes_and_equal_ids(spark):
+    """Few long documents among short ones, and rows that share an id or have none."""
+    rows = [(i, "long", 100) for i in range(1000)] + [(5000, "long", 50_000)]
+    rows += [(None, "none", 60)] * 800 + [(7, "same", 10 + i % 50) for i in range(900)] + [(None, "none", 9000)]
+    df = spark.createDataFrame(rows, "id long, source string, size long").repartition(3)
+    mixed = mixing.with_copies(df, *mixing.mix(df, weights=(3, 2, 1), exchanges=0)).collect()
+    taken, target = Counter(), {r.source: r.target for r in mixed}
+    for r in mixed:
+        taken[r.source] += r.copies * r.size
+        assert r.copies in (int(r.rate), int(r.rate) + 1)
+    assert len(mixed) == len(rows) and taken == pytest.approx(target, abs=120)
+    again = df.repartition(7)
+    again = mixing.with_copies(again, *mixing.mix(again, weights=(3, 2, 1), exchanges=0)).collect()
+    assert Counter((r.id, r.size, r.copies) for r in again) == Counter((r.id, r.size, r.copies) for r in mixed)
+
+
 def test_mix_without_words(spark):
     for rows in ([], [(1, "a", 0), (2, None, 0)]):
         df = spark.createDataFrame(rows, "id long, source string, size long")
