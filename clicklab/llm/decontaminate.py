@@ -31,9 +31,6 @@ MASKS = ("11101011", "110100111", "1110010101")
 #: Words compared at once at least, and the share of them that must agree.
 OVERLAP, AGREE = 13, 0.8
 _CONTEXT = OVERLAP + max(map(len, MASKS)) + OVERLAP
-#: In an unbroken run of windows known to the filter, every such window is joined; an exact
-#: overlap of OVERLAP words spans more windows than that.
-_STRIDE = 4
 _BLANK = re.compile(rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]")
 _TO_BLANK = bytes(32 if _BLANK.match(bytes([b])) else b for b in range(256))
 #: The filter has 2 ** these bits at least and at most.
@@ -59,14 +56,12 @@ def _seeds(codes: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _known(seeds: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Positions of the seeds that the filter may hold, thinned within unbroken runs."""
+    """Positions of the seeds that the filter may hold: all of them, as neighbours can belong to different items."""
     last, at = np.uint64(8 * len(bits) - 1), np.arange(len(seeds))
     for shift in (0, 32):
         place = ((seeds[at] >> np.uint64(shift)) & last).view(np.int64)
         at = at[(bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-    fresh = np.r_[True, np.diff(at) > 1][: len(at)]
-    run_start = np.maximum.accumulate(np.where(fresh, at, 0))
-    return at[(at - run_start) % _STRIDE == 0]
+    return at
 
 
 def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

@@ -118,6 +118,14 @@ def test_leaks_with_changed_words(spark):
     assert {r.first_word for r in found if r.doc_id == 1} == {50}
 
 
+def test_short_items_within_a_longer_one(spark):
+    words = [f"w{i}" for i in range(40)]
+    items = [(0, " ".join(words))] + [(i, " ".join(words[i : i + 8])) for i in range(10, 14)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(r.item_id for r in found) == [0, 10, 11, 12, 13]
+
+
 def test_stored_leaks_match_shared_word_runs(spark):
     folder = os.path.join(DATA, "sf0.01")
     runs = lambda text: {tuple(w[i : i + 13]) for w in [re.findall(r"\w+", (text or "").lower())] for i in range(len(w) - 12)}
