@@ -5,10 +5,22 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklab.llm import decontaminate, language, licenses, mixing, personal_data, secret_scan, sharding, simhash, tokens, vectors
+from clicklab.llm import (
+    decontaminate,
+    divergence,
+    language,
+    licenses,
+    mixing,
+    personal_data,
+    secret_scan,
+    sharding,
+    simhash,
+    tokens,
+    vectors,
+)
 from clicklab.llm.work import materialise
 
 #: Bytes of text in one shard at most.
@@ -134,3 +146,18 @@ def tokens_by_document(spark: SparkSession, folder: str) -> DataFrame:
         tokens.token_count(text, tokenizer).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source is from every other one of its language, and the terms it overuses most.
+
+    Part ``pair`` ranks the other sources by distance, part ``term`` the 50 most overused terms.
+    """
+    counts = divergence.term_counts(_table(spark, folder, "documents"))
+    groups = divergence.group_totals(counts)
+    farthest = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    pairs = divergence.distances(counts, groups).withColumn("rank", F.row_number().over(farthest))
+    parts = pairs.withColumn("part", F.lit("pair")).unionByName(
+        divergence.overused_terms(counts, groups).withColumn("part", F.lit("term"))
+    )
+    return parts.select("lang", "source", "part", "item", "value", "rank")
