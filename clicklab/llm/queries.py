@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicklab import session
 from clicklab.llm import (
     decontaminate,
     divergence,
@@ -18,6 +19,7 @@ from clicklab.llm import (
     secret_scan,
     sharding,
     simhash,
+    token_files,
     tokens,
     vectors,
 )
@@ -27,6 +29,8 @@ from clicklab.llm.work import materialise
 SHARD_BYTES = 64 << 20
 #: Tokens of a training sequence.
 CONTEXT_TOKENS = 1024
+#: Token id that ends each document in the token files.
+END_OF_DOCUMENT = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -161,3 +165,14 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
         divergence.overused_terms(counts, groups).withColumn("part", F.lit("term"))
     )
     return parts.select("lang", "source", "part", "item", "value", "rank")
+
+
+def document_token_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents written to binary files, and where each document lies in them.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
+    path = session.new_work_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer, END_OF_DOCUMENT)
+    return token_files.token_places(spark, path)
