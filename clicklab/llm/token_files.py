@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Collection, Iterator
 from functools import cache
@@ -41,54 +43,70 @@ FILE_BYTES = 32 << 20
 #: Magic number and length 0 of a skippable frame: all ASCII, as a separator of lines must be.
 _EMPTY_FRAME = "P*M\x18\0\0\0\0"
 _SEEK_TABLE = (0x184D2A5E).to_bytes(4, "little")
+#: Runs of spaces that form more than one token at other places than before their last one.
+_LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+_LAST_SPACE = re.compile(r"(?=[ \n]\S)")
+#: Letters, then ASCII marks and digits but no apostrophe, which can start a token with the letters after it.
+_PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-@\[-`{-~]*)")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "u1"), ("bytes", "<u4"), ("tokens", "<u4"), ("crc32", "<u4")])
 _END = np.dtype([("part", "<u4"), ("number", "<u4"), ("documents", "<u4")])
 
 
-class TokenIds:
+class TokenIds(dict):
     """Token ids of texts as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them, as bytes.
 
-    This kind of tokenizer always starts a token at a blank before another character, so texts are
-    split there, and each word is encoded once and remembered.
+    This kind of tokenizer always starts a token at the last blank or line end before another character, and
+    where ASCII marks follow letters.  So texts are split there, and the ids of each word are remembered.  Beyond
+    ``most_bytes``, words that weren't used lately are forgotten.
     """
 
-    def __init__(self, definition: str, most_bytes: int = 64 << 20):
+    def __init__(self, definition: str, most_bytes: int = 192 << 20):
         kind = json.loads(definition)
         splitter, special = kind["pre_tokenizer"] or {}, kind["added_tokens"]
-        plain = not kind["normalizer"] and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in special)
-        if not plain or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
+        if kind["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
             raise ValueError("only byte-level tokenizers that split words and leave the text as it is are supported")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most_bytes, self.held_bytes = most_bytes, 0
-        self.remembered: dict[str, bytes] = {}
-
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """Parts of the text, each but the first starting with a blank before another character."""
-        first, *others = text.split(" ")
-        words = [first]
-        for word in others:
-            if word and not word[0].isspace():
-                words.append(" " + word)
-            else:
-                words[-1] += " " + word
-        return words
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.words(text) for text in texts]
-        known = self.remembered
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = ids = np.array(found.ids, dtype="<u4").tobytes()
-            self.held_bytes += 200 + len(word) + len(ids)
-        encoded = [b"".join([known[word] for word in words]) for words in split]
-        if self.held_bytes > self.most_bytes:
-            known.clear()
-            self.held_bytes = 0
-        return encoded
+        self.special = [t["content"] for t in special]
+        self.model, spelled = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: How the model spells a blank and letters of one or two bytes.
+        self.spelling = {ord(c): spelled(c)[0][0] for c in " " + "".join(filter(str.isalpha, map(chr, range(256))))}
+        self.most_bytes, self.held_bytes, self.older = most_bytes, 0, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self._word(word)
+        self[word] = ids
+        self.held_bytes += 200 + len(word) + len(ids)
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        parts = _PLAIN_WORD.fullmatch(word)
+        if not parts:
+            return self._whole(word)
+        if parts[2] != word:
+            return b"".join([self[part] for part in parts.groups() if part])
+        # Letters are one word to the tokenizer, so its model can be asked directly.
+        tokens = self.model.tokenize(word.translate(self.spelling))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: str) -> bytes:
+        if any(special in text for special in self.special):
+            return self._whole(text)
+        if "\0" in text or _LONG_SPACE.search(text):
+            words = _LAST_SPACE.split(text)
+        else:
+            words = text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
+        ids = b"".join(map(self.__getitem__, words))
+        if self.held_bytes > self.most_bytes / 2:
+            self.older, self.held_bytes = dict(self), 0
+            self.clear()
+        return ids
 
 
 @cache
@@ -115,18 +133,17 @@ def write_tokens(
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
+        encode = _token_ids(definition).encode
         frames, entries, size, number = [], [], 0, 0
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                ids, texts = (column.to_pylist() for column in batch.slice(start, 256).columns)
-                for doc, tokens in zip(ids, _token_ids(definition).encode(texts)):
-                    tokens += end
-                    frames.append(pack(tokens))
-                    entries.append((doc or 0, doc is None, len(frames[-1]), len(tokens) // 4, zlib.crc32(tokens)))
-                    size += len(frames[-1])
-                    if size >= file_bytes:
-                        yield pa.RecordBatch.from_pydict({"file": [_file(frames, entries, number)]})
-                        frames, entries, size, number = [], [], 0, number + 1
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens = encode(text.as_py()) + end
+                frames.append(pack(tokens))
+                entries.append((doc or 0, doc is None, len(frames[-1]), len(tokens) // 4, zlib.crc32(tokens)))
+                size += len(frames[-1])
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_pydict({"file": [_file(frames, entries, number)]})
+                    frames, entries, size, number = [], [], 0, number + 1
         if entries:
             yield pa.RecordBatch.from_pydict({"file": [_file(frames, entries, number)]})
 

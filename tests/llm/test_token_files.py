@@ -25,13 +25,13 @@ def ids_of(library, text, end=()):
 
 
 def test_ids_equal_the_library(library):
-    parts = ["a", "Word", " ", "  ", "\n", "\t", "\r\n", " ", " ", "\x1f", "\x85", "'s", "'", "é", "漢字", "12", "!?", "<|endoftext|>", "😀", "​"]
+    parts = ["a", "Word", " ", "  ", "\n", "\t", "\r\n", " ", " ", "\x1f", "\0", " ", "\n", ",", "a1", "\x85", "'s", "'", "é", "漢字", "12", "!?", "<|endoftext|>", "😀", "​"]
     rng = random.Random(7)
-    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
-    made = token_files.TokenIds(open(TOKENIZER, encoding="utf-8").read(), most_bytes=10_000)
-    for some in range(0, len(texts), 500):
-        assert made.encode(texts[some : some + 500]) == [ids_of(library, t) for t in texts[some : some + 500]]
-        assert made.held_bytes <= 10_000
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(30_000)]
+    made = token_files.TokenIds(open(TOKENIZER, encoding="utf-8").read(), most_bytes=40_000)
+    for text in texts:
+        assert made.encode(text) == ids_of(library, text), text
+        assert made.held_bytes <= 20_000
 
 
 def test_round_trip(spark, scratch, library):
