@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clicklab import spec
 from clicklab.functions import features as fx
+from clicklab.functions.time import utc_day
+from clicklab.operators.joins import broadcast_if_small
 from clicklab.operators.vocabulary import categorical_values, training_rows, value_counts
 
 
@@ -136,24 +138,34 @@ def id_conflicts(examples: DataFrame, content: Sequence[str] = EXAMPLE_CONTENT)
 
 
 def late_arrivals(deliveries: DataFrame) -> DataFrame:
-    """Per event day, the rows delivered after rows with later event times, and their longest delay.
+    """Per UTC event day, the rows delivered after rows with later event times, and their longest delay.
 
-    The latest event time before each delivery needs an order over all deliveries.  It is
-    taken from one row per delivery time, first within each day, then over the days.
+    The latest event time before each delivery needs an order over all deliveries.  It is taken
+    from one row per delivery time, first within each minute, then over the minutes of each day, then over the
+    days, so that no task orders a whole day.
     """
     latest = deliveries.groupBy("delivered_at").agg(F.max("logged_at").alias("latest"))
-    latest = latest.withColumn("_day", F.to_date("delivered_at"))
-    days = latest.groupBy("_day").agg(F.max("latest").alias("latest"))
+    second = F.unix_seconds("delivered_at")
+    latest = latest.select("*", F.floor(second / 86_400).alias("_day"), F.floor(second / 60).alias("_minute"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("_day", F.max("latest").over(earlier.orderBy("_day")).alias("_days_before"))
-    same_day = F.max("latest").over(earlier.partitionBy("_day").orderBy("delivered_at"))
-    before = latest.select("delivered_at", "_day", same_day.alias("_same_day")).join(days, "_day")
-    before = before.select("delivered_at", F.greatest("_same_day", "_days_before").alias("_before"))
+
+    def before(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+        """Latest event time of the earlier rows within the same group."""
+        latest_before = F.max("latest").over(earlier.partitionBy(*within).orderBy(order))
+        return rows.select(*within, order, latest_before.alias(f"_before{order}"))
+
+    minutes = latest.groupBy("_day", "_minute").agg(F.max("latest").alias("latest"))
+    days = before(minutes.groupBy("_day").agg(F.max("latest").alias("latest")), [], "_day")
+    known = before(latest, ["_day", "_minute"], "delivered_at").join(before(minutes, ["_day"], "_minute"), ["_day", "_minute"])
+    known = known.join(days, "_day")
+    known = known.select("delivered_at", F.greatest("_beforedelivered_at", "_before_minute", "_before_day").alias("_before"))
+    # Few delivery times are looked up for many rows: a large batch then needs no shuffle.
+    known, _ = broadcast_if_small(known)
     seconds = (F.unix_micros("_before") - F.unix_micros("logged_at")) / 1_000_000
     late = F.when(F.col("_before") > F.col("logged_at"), seconds)
     return (
-        deliveries.join(before, "delivered_at")
-        .groupBy(F.to_date("logged_at").alias("event_day"))
+        deliveries.join(known, "delivered_at")
+        .groupBy(utc_day(F.col("logged_at")).alias("event_day"))
         .agg(
             F.count("*").alias("rows"),
             F.count(late).alias("late_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from clicklab import session, spec
 from clicklab.functions.features import bucketize
+from clicklab.functions.time import utc_day
 from clicklab.operators import metrics
 from clicklab.operators import vocabulary as voc
 from clicklab.operators.model import FeatureLayout
@@ -84,7 +85,7 @@ def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _monday(time: Column) -> Column:
     """The Monday (UTC) of the week that holds a time, whatever the session's time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+    day = utc_day(time)
     return F.date_sub(day, F.weekday(day))
 
 

@@ -139,3 +139,13 @@ def test_solver_reports_missing_convergence(spark):
 
     with pytest.raises(RuntimeError, match="no convergence"):
         logistic.fit_l2_logistic(_repeated_patterns(spark, 1000), 1.0, max_newton=1)
+
+
+def test_unfinished_conjugate_gradients_are_an_error():
+    from clicklab.operators.logistic import _conjugate_gradient
+
+    h = np.diag(np.arange(1.0, 41.0)) + 0.5
+    b = np.ones(40)
+    assert np.allclose(h @ _conjugate_gradient(lambda v: h @ v, b, np.ones(40), 1e-10), b)
+    with pytest.raises(RuntimeError, match="no solution in 3"):
+        _conjugate_gradient(lambda v: h @ v, b, np.ones(40), 1e-10, max_iter=3)
