@@ -12,6 +12,8 @@ sets no slot at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ def bucket_boundaries(count: int = spec.DEFAULT_BOUNDARIES) -> list[float]:
     return [1.5**j - 0.51 for j in range(count)]
 
 
-def bucketize(value: Column, boundaries: int = spec.DEFAULT_BOUNDARIES) -> Column:
-    """Left-closed bucket index: the number of boundaries at or below the value."""
-    parts = [(value >= F.lit(b)).cast("int") for b in bucket_boundaries(boundaries)]
+def bucketize(value: Column, boundaries: int | Sequence[float] = spec.DEFAULT_BOUNDARIES) -> Column:
+    """Left-closed bucket index: the number of boundaries at or below the value.
+
+    ``boundaries`` is how many of the fixed ones to use, or a list of learned ones.
+    """
+    limits = bucket_boundaries(boundaries) if isinstance(boundaries, int) else boundaries
+    parts = [(value >= F.lit(b)).cast("int") for b in limits]
     total = parts[0]
     for p in parts[1:]:
         total = total + p

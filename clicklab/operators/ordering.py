@@ -163,3 +163,24 @@ def random_positions(
     numbered = keyed.withColumn("_rank", F.row_number().over(w) - 1)
     out = numbered.join(F.broadcast(offsets), [*by, "_bucket"], "left")
     return out.select(*df.columns, (F.col("_offset") + F.col("_rank")).cast("bigint").alias(name))
+
+
+def exact_sample(df: DataFrame, key: Sequence[Column], rows: int, seed: int, buckets: int = 1 << 16) -> DataFrame:
+    """A random sample of exactly ``rows`` rows (all, if there are fewer), the same however the rows are stored.
+
+    It holds the rows with the smallest hashed ``key``, which must tell rows apart.  Rows are only counted per hash
+    range: whole ranges are in or out, and just the one at the limit is ordered.
+    """
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *key))
+    keyed = keyed.withColumn("_bucket", F.shiftright("_h", 64 - (buckets - 1).bit_length()))
+    counts = keyed.groupBy("_bucket").count().orderBy("_bucket").collect()  # one row per range
+    taken, limit, rest = 0, None, 0
+    for bucket, n in counts:
+        if taken + n > rows:
+            limit, rest = bucket, rows - taken
+            break
+        taken += n
+    if limit is None:
+        return df
+    at_limit = keyed.where(F.col("_bucket") == limit).orderBy("_h", *key).limit(rest)
+    return keyed.where(F.col("_bucket") < limit).unionByName(at_limit).select(*df.columns)

@@ -173,3 +173,18 @@ def late_arrivals(deliveries: DataFrame) -> DataFrame:
             F.coalesce(F.max(late), F.lit(0.0)).alias("max_delay_seconds"),
         )
     )
+
+
+def learned_boundaries(
+    rows: DataFrame, columns: Sequence[str] = spec.REPORT_INT_COLUMNS, boundaries: int = 4, rank_error: float = 0.0005
+) -> DataFrame:
+    """``(feature, boundary_no, boundary)``: values that split each column into parts of about equal size.
+
+    Quantiles of all columns come from one scan, as summaries that tasks merge.  The rank of a boundary is
+    off by at most ``rank_error`` of the rows.  Columns without values have no boundaries.
+    """
+    shares = [k / (boundaries + 1) for k in range(1, boundaries + 1)]
+    found = rows.agg(*[F.percentile_approx(c, shares, round(1 / rank_error)).alias(c) for c in columns])
+    per_column = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("array<bigint>").alias("found")) for c in columns])
+    listed = found.select(F.inline(per_column)).select("feature", F.posexplode("found").alias("boundary_no", "boundary"))
+    return listed.withColumn("boundary_no", F.col("boundary_no") + 1)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklab import spec
+from clicklab.functions.time import utc_day
 from clicklab.operators import joins
 from clicklab.operators.ordering import running_totals
 
@@ -76,21 +77,23 @@ def frequent_values(
     return counts.where(F.col("frequency") >= threshold)
 
 
-def rank_values(counts: DataFrame) -> DataFrame:
+def rank_values(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Number values from 0 within each feature: frequency descending, then value descending.
 
+    ``within`` names further columns that keep vocabularies apart.
+
     String order is Spark's binary (UTF-8 byte) order.  Ranking is distributed: see
     ``running_totals``.
     """
     ones = counts.withColumn("_one", F.lit(1).cast("bigint"))
     ranked = running_totals(
         ones,
-        by=["feature"],
+        by=[*within, "feature"],
         order=[F.col("frequency").desc(), F.col("value").desc()],
         sums=["_one"],
         names=["_rank"],
     )
-    return ranked.select("feature", "value", "frequency", (F.col("_rank") - 1).alias("id"))
+    return ranked.select(*within, "feature", "value", "frequency", (F.col("_rank") - 1).alias("id"))
 
 
 def fit_vocabulary(
@@ -103,6 +106,30 @@ def fit_vocabulary(
     return rank_values(frequent_values(examples, threshold, columns, weight))
 
 
+def daily_counts(examples: DataFrame, columns: Sequence[str] = spec.CATEGORICAL_FEATURES) -> DataFrame:
+    """``(day, feature, value, frequency)`` of training rows by the UTC day of their event time.
+
+    Days also have a row without feature, so that days without any candidate value are known.  Counts
+    of rows that arrive later are added as further rows.
+    """
+    day = utc_day(F.col("logged_at")).alias("day")
+    values = categorical_values(training_rows(examples).withColumn("day", day), columns, keep=["day"])
+    known = vocabulary_candidate(F.col("value"))
+    values = values.select("day", *[F.when(known, F.col(c)).alias(c) for c in ("feature", "value")])
+    return values.groupBy("day", "feature", "value").agg(F.count(F.lit(1)).alias("frequency"))
+
+
+def rolling_vocabularies(counts: DataFrame, days: int = 7, threshold: int = spec.DEFAULT_THRESHOLD) -> DataFrame:
+    """For every day of ``daily_counts``, the vocabulary of the ``days`` days that end with it (``window_end``)."""
+    ends = counts.select(F.col("day").alias("window_end")).distinct()
+    ends, _ = joins.broadcast_if_small(ends)
+    daily = counts.where(F.col("feature").isNotNull()).groupBy("day", "feature", "value").agg(F.sum("frequency").alias("frequency"))
+    # Each day's counts, already few, go to every window that holds the day.
+    daily = daily.withColumn("window_end", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    summed = daily.join(ends, "window_end").groupBy("window_end", "feature", "value").agg(F.sum("frequency").alias("frequency"))
+    return rank_values(summed.where(F.col("frequency") >= threshold), ["window_end"])
+
+
 def clean_vocabulary(vocab: DataFrame) -> DataFrame:
     """A stored vocabulary reduced to one row per (feature, value)."""
     return vocab.select(*VOCAB_COLUMNS).dropDuplicates(["feature", "value"])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklab import spec
+from clicklab import session, spec
 from clicklab.functions import features as fx
 from clicklab.operators import examples as ex
-from clicklab.operators import summaries
+from clicklab.operators import summaries, user_function
 from clicklab.operators.model import FeatureLayout, active_indices
 from clicklab.operators.ordering import random_positions
+from clicklab.operators.vocabulary import training_rows
 from clicklab.plans import common
 from clicklab.sources.tables import read_table, table_path, with_row_key
 
@@ -105,3 +108,29 @@ def example_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share and longest delay of late example rows per event day, to size streaming watermarks."""
     return summaries.late_arrivals(read_table(spark, folder, "example_deliveries"))
+
+
+def scaled_features(columns: Mapping[str, Column], statistics: user_function.Statistics) -> dict[str, Column]:
+    """The integer feature as z-score and on a scale of the training range, and both vocabulary ids."""
+    x = columns[INT]
+    low, high = statistics.minimum(INT), statistics.maximum(INT)
+    z_score = (x - statistics.mean(INT)).cast("double") / statistics.deviation(INT)
+    min_max = (x - low).cast("double") / (high - low).cast("double")
+    return {
+        "z_score": F.when(low == high, F.lit(0.0)).otherwise(z_score),
+        "min_max": F.when(low == high, F.lit(0.0)).otherwise(min_max),
+        **{spec.id_column(c): statistics.vocabulary_id(c) for c in CATS},
+    }
+
+
+def preprocess_with_user_function(
+    spark: SparkSession, folder: str, function: user_function.UserFunction = scaled_features
+) -> DataFrame:
+    """Labelled train and eval rows prepared by a user's function, with statistics of the train rows.
+
+    The statistics are saved, and the rows prepared from the saved copy, as a later job would.
+    """
+    rows = ex.fill_defaults(common.labelled_rows(common.examples(spark, folder)))
+    path = session.new_work_dir(spark, "user-function")
+    user_function.fit(function, training_rows(rows)).save(path)
+    return user_function.load(spark, path, function).apply(rows, ["example_id", "split", spec.LABEL])

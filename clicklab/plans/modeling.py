@@ -23,11 +23,12 @@ from clicklab.operators.model import (
     train_weights_path,
     weights_by_step,
 )
+from clicklab.operators.ordering import exact_sample
 from clicklab.plans import common, preprocess
 from clicklab.plans.reports import DEFAULT_CUTOFF, conversion_examples, reports
 from clicklab.sources import example_lines as el
 from clicklab.sources import saved
-from clicklab.sources.tables import read_table, table_path
+from clicklab.sources.tables import read_table, table_path, with_row_key
 
 SCORE_OUT = ["logit", "probability", "predicted_class"]
 
@@ -85,6 +86,11 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.evaluate_scores(scored, by=["model_id"])
 
 
+def metric_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out log loss and AUC of each model with 95% confidence intervals, to tell models from chance."""
+    return metrics.metric_intervals(read_table(spark, folder, "scored_examples"), ["model_id"])
+
+
 def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and probability decile: rows, mean predicted probability, observed click rate."""
     scored = read_table(spark, folder, "scored_examples").select("model_id", "clicked", "probability")
@@ -113,6 +119,16 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.evaluate_scores(scored)
 
 
+def evaluate_on_sample(spark: SparkSession, folder: str, rows: int = 300_000, seed: int = 20260302) -> DataFrame:
+    """Metrics of the saved model on a random sample of the labelled eval rows, for quick checks of large sets."""
+    stored = with_row_key(common.examples(spark, folder))
+    held = common.labelled_rows(stored, ("eval",))
+    sample = exact_sample(held, [F.col("_row_file"), F.col("_row_index")], rows, seed)
+    sample = sample.select(spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES)
+    scored = score_rows(sample, common.saved_vocabulary(spark, folder), common.saved_weights(spark, folder), FeatureLayout())
+    return metrics.evaluate_scores(scored)
+
+
 def tune_l2_strength(
     spark: SparkSession,
     folder: str,

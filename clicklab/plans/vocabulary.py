@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklab import session, spec
 from clicklab.operators import summaries
@@ -89,3 +92,24 @@ def approx_frequent_values(
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-empty values per categorical column of training rows."""
     return voc.approx_vocabulary_size(common.examples(spark, folder))
+
+
+def save_daily_counts(examples: DataFrame, path: str) -> None:
+    """Add the value counts of these examples, per day, to the saved ones."""
+    voc.daily_counts(examples).write.mode("append").parquet(path)
+
+
+def vocabulary_of_days(
+    spark: SparkSession, path: str, first: dt.date, last: dt.date, threshold: int = spec.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The vocabulary of the training rows from ``first`` to ``last``, from saved daily counts alone."""
+    counts = spark.read.parquet(path).where(F.col("day").between(first, last) & F.col("feature").isNotNull())
+    summed = counts.groupBy("feature", "value").agg(F.sum("frequency").alias("frequency"))
+    return voc.rank_values(summed.where(F.col("frequency") >= threshold))
+
+
+def rolling_vocabulary(spark: SparkSession, folder: str, days: int = 7, threshold: int = spec.DEFAULT_THRESHOLD) -> DataFrame:
+    """For each day, the vocabulary of the week that ends with it, from saved daily counts."""
+    path = session.new_work_dir(spark, "daily-counts")
+    save_daily_counts(common.examples(spark, folder), path)
+    return voc.rolling_vocabularies(spark.read.parquet(path), days, threshold)

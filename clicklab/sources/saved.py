@@ -22,19 +22,7 @@ from pyspark.sql import types as T
 from clicklab import spec
 from clicklab.operators.model import WEIGHT_COLUMNS, FeatureLayout
 from clicklab.operators.vocabulary import VOCAB_COLUMNS
-
-
-def write_json(spark: SparkSession, path: str, payload: Any) -> None:
-    spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
-
-
-def read_json(spark: SparkSession, path: str) -> Any:
-    row = spark.read.text(path).first()
-    if row is None:
-        raise FileNotFoundError(path)
-    return json.loads(row["value"])
+from clicklab.sources.json_files import read_json, write_json
 
 
 def save_transform(
