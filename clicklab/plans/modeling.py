@@ -236,12 +236,12 @@ def train_conversion_model_job(
     cutoff: dt.date = DEFAULT_CUTOFF,
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
-    weighted: bool = False,
+    weighted: bool = True,
 ) -> DataFrame:
     """Train and evaluate the conversion model on examples expanded from reports.
 
-    With ``weighted``, conversion counts are carried as row weights instead of
-    copies; the fitted model and the metrics are the same.
+    With ``weighted``, conversion counts are carried as row weights; without it, as
+    copies.  The fitted model and the metrics are the same.
     """
     examples = conversion_examples(reports_df, cutoff, weighted)
     return train_and_evaluate_job(examples, output, threshold, l2, weight="weight" if weighted else None)

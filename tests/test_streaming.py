@@ -7,7 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from clicklab.operators import factors
+from clicklab.operators import factors, metrics
+from clicklab.operators.examples import expand_conversions
+from clicklab.operators.model import FeatureLayout
+from clicklab.operators.vocabulary import frequent_values
+from clicklab.plans import common, modeling
 from clicklab.sources import example_lines as el
 from clicklab.streaming import jobs
 
@@ -87,3 +91,79 @@ def test_frequent_values_and_metrics_streams(spark, scratch):
     m = jobs.model_metrics_stream(spark, scored, os.path.join(scratch, "m"), os.path.join(scratch, "mc"), max_files_per_trigger=1)
     assert sorted(r.rows for r in m.collect()) == [20, 20]
     assert m.where(F.col("model_id") == "m0").first().auc is None
+
+
+EXAMPLES = "example_id long, split string, clicked long, int_feature_1 long, categorical_feature_2 string, categorical_feature_3 string, logged_at timestamp"
+VOCABULARY = [("categorical_feature_2", f"z{i}", 100 - i, i) for i in range(3)] + [("categorical_feature_3", "US", 9, 0)]
+WEIGHTS = [("bias", 0, -1.0), ("bucket", 2, 0.5), ("categorical_feature_2", 1, 0.25), ("categorical_feature_3", 0, 2.0)]
+
+
+def example_rows():
+    return [(i, ("train", "eval", "test")[i % 3], i % 2, i % 7, f"z{i % 5}", "US" if i % 4 else None, None) for i in range(60)]
+
+
+def restarted(spark, scratch, rows, schema, run):
+    """Run a job on one file, stop it, add a file and start it again; then once more without a new file."""
+    src, out, checkpoint = (os.path.join(scratch, name) for name in ("src", "out", "checkpoint"))
+    land(spark, rows[:25], schema, src, "a")
+    first = run(src, out, checkpoint).count()
+    land(spark, rows[25:], schema, src, "b")
+    found = sorted(map(repr, run(src, out, checkpoint).collect()))
+    assert sorted(map(repr, run(src, out, checkpoint).collect())) == found
+    return first, found
+
+
+def test_encoding_and_scoring_resume(spark, scratch):
+    vocabulary = spark.createDataFrame(VOCABULARY, "feature string, value string, frequency long, id long")
+    weights = spark.createDataFrame(WEIGHTS, "block string, slot long, weight double")
+    batch = spark.createDataFrame(example_rows(), EXAMPLES)
+
+    def encode(src, out, checkpoint):
+        return jobs.encode_examples_stream(spark, src, vocabulary, out, checkpoint)
+
+    first, found = restarted(spark, scratch + "/encode", example_rows(), EXAMPLES, encode)
+    assert first == 25
+    assert found == sorted(map(repr, common.encode(batch, vocabulary).select(*common.EXAMPLE_OUT).collect()))
+
+    def score(src, out, checkpoint):
+        return jobs.score_examples_stream(spark, src, vocabulary, weights, out, checkpoint)
+
+    first, found = restarted(spark, scratch + "/score", example_rows(), EXAMPLES, score)
+    want = modeling.score_rows(batch.where("split = 'test'"), vocabulary, weights, FeatureLayout())
+    assert first == 8
+    assert found == sorted(map(repr, want.select("example_id", *jobs.SCORE_OUT).collect()))
+
+
+def test_new_files_are_encoded_once(spark, scratch):
+    vocabulary = spark.createDataFrame(VOCABULARY, "feature string, value string, frequency long, id long")
+    rows = [(i, "b/train.tsv", i, f"1\t{i}\tz{i % 4}\tUS" if i % 9 else "bad") for i in range(50)]
+
+    def run(src, out, checkpoint):
+        return jobs.incremental_encode_stream(spark, src, vocabulary, out, checkpoint)
+
+    first, found = restarted(spark, scratch, rows, LINES, run)
+    want = common.encode(el.scan_examples(spark.createDataFrame(rows, LINES)), vocabulary).select(*jobs.ENCODED)
+    assert first == 22 and found == sorted(map(repr, want.collect()))
+
+
+def test_report_expansion_resumes(spark, scratch):
+    rows = [(None, f"z{i}", None, "US", None, None, None, i, 0, 0, i % 4, 0) for i in range(40)]
+    names = "report_date date, zone_id string, banner_id string, geo string, browser string, proxy string, os string, impressions long, clicks long, campaign_clicks long, conversions long, revenue long"
+    first, found = restarted(spark, scratch, rows, names, lambda *paths: jobs.expand_reports_stream(spark, *paths))
+    want = expand_conversions(spark.createDataFrame(rows, names)).select(*jobs.REPORT_OUT)
+    assert first > 25 and found == sorted(map(repr, want.collect()))
+
+
+def test_counts_and_metrics_resume(spark, scratch):
+    def count(src, out, checkpoint):
+        return jobs.frequent_values_stream(spark, src, out, checkpoint, threshold=3)
+
+    _, found = restarted(spark, scratch + "/values", example_rows(), EXAMPLES, count)
+    want = frequent_values(spark.createDataFrame(example_rows(), EXAMPLES), 3)
+    assert found == sorted(map(repr, want.collect())) and len(found) == 6
+
+    schema = "model_id string, example_id long, clicked long, probability double"
+    scored = [(f"m{i % 2}", i, i % 3 % 2, round(i % 10 / 10, 1)) for i in range(60)]
+    _, found = restarted(spark, scratch + "/metrics", scored, schema, lambda *paths: jobs.model_metrics_stream(spark, *paths))
+    want = metrics.evaluate_scores(spark.createDataFrame(scored, schema), ["model_id"])
+    assert found == sorted(map(repr, want.collect()))
