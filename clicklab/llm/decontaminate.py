@@ -3,20 +3,24 @@
 A seed is the hash of the words that a fixed mask selects from a short window; the words under
 the mask's gaps may differ.  Documents and benchmark items are joined on their seeds.  Each
 match carries the words around it, and counts only if, in line with the seed, some stretch of
-``overlap`` words (or the whole item, when shorter) agrees in all but a fifth of them.
+``OVERLAP`` words (or the whole item, when shorter) agrees in all but a fifth of them.
+
+Items below 12 words also have a short mask without gaps: some such run is left whole when a fifth of 8 to 11
+words changes; items below 8 words are looked up whole.  Texts use a short mask only if some item
+needs it.  A text that repeats itself has each of its equal seeds with equal words around only once.
 
 Most windows of a corpus share no seed with the benchmark.  A bit filter of the benchmark's seeds,
 whose size follows their number up to a fixed limit, drops them before the join, so little of
 the corpus is moved.  A full filter would only let more windows through to the join.
 
 Words are runs of letters, digits and non-ASCII characters, compared in lower case.  Null
-and empty texts have no seeds; items with fewer words than the shortest mask can't be found.
+and empty texts have no seeds.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,6 +43,11 @@ _FILTER_BITS = (24, 30)
 _STRETCH = 1 << 16
 
 
+def _short_mask(words: int) -> str | None:
+    """The mask that only items of so many words need."""
+    return "1" * (words if words < 8 else 4 if words < 10 else 3) if words < 12 else None
+
+
 def _word_codes(text: str) -> np.ndarray:
     words = text.lower().encode().translate(_TO_BLANK).split()
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
@@ -85,30 +94,48 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield np.array(ids), np.array(starts), np.array(ends), np.concatenate(codes)
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """(id, seed, at, around) of the seeds in (id, text); around: 4-byte codes of the words near the seed."""
+def _seed_rows(
+    batches: Iterator[pa.RecordBatch], bits: np.ndarray | None, short_masks: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """(id, mask, seed, at, around) of the seeds in (id, text); around: 4-byte codes of the words near the seed.
+
+    Without ``bits`` the texts are benchmark items, which use no short mask but their own.
+    """
     for batch in batches:
         for ids, starts, ends, codes in _stretches(batch):
             short = codes.astype(np.uint32)
             short[codes != 0] |= 1  # 0: no word
-            for mask in MASKS:
+            own_masks = np.array([_short_mask(n) for n in (ends - starts).tolist()])
+            for mask in (*MASKS, *short_masks):
                 seeds = _seeds(codes, mask)
                 at = np.arange(len(seeds)) if bits is None else _known(seeds, bits)
                 text = np.searchsorted(starts, at, "right") - 1
                 inside = (text >= 0) & (at + len(mask) <= ends[text])
+                if bits is None and mask in short_masks:
+                    inside &= own_masks[text] == mask
                 at, text = at[inside], text[inside]
                 around = np.lib.stride_tricks.sliding_window_view(short, _CONTEXT)[at - OVERLAP]
+                once = _first_of_each(text, around)
+                at, text, around = at[once], text[once], around[once]
                 fixed = pa.FixedSizeBinaryArray.from_buffers(
                     pa.binary(4 * _CONTEXT), len(at), [None, pa.py_buffer(np.ascontiguousarray(around))]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text]), pa.array(seeds[at].view(np.int64)), pa.array(at - starts[text]), fixed.cast(pa.binary())],
-                    names=["id", "seed", "at", "around"],
+                    [pa.array(ids[text]), pa.array([mask] * len(at), pa.string()), pa.array(seeds[at].view(np.int64)), pa.array(at - starts[text]), fixed.cast(pa.binary())],
+                    names=["id", "mask", "seed", "at", "around"],
                 )
 
 
-def _seed_table(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
-    return texts.mapInArrow(lambda batches: _seed_rows(batches, bits), "id long, seed long, at long, around binary")
+def _first_of_each(text: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """First window of each text with the same words around; equal words around mean equal seeds."""
+    rows = np.column_stack([text.astype(np.uint32), around])
+    _, first = np.unique(np.ascontiguousarray(rows).view(np.dtype((np.void, rows.shape[1] * 4))), return_index=True)
+    return np.sort(first)
+
+
+def _seed_table(texts: DataFrame, short_masks: Sequence[str], bits: np.ndarray | None = None) -> DataFrame:
+    columns = "id long, mask string, seed long, at long, around binary"
+    return texts.mapInArrow(lambda batches: _seed_rows(batches, bits, short_masks), columns)
 
 
 def _filter_bits(seeds: DataFrame) -> np.ndarray:
@@ -155,9 +182,11 @@ def find_leaks(
     whose id is null can't be named and are left out.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), text).filter("id is not null")
-    items = materialise(_seed_table(items), "benchmark-seeds")
+    every = sorted({_short_mask(n) for n in range(1, 12)})
+    items = materialise(_seed_table(items, every), "benchmark-seeds")
+    needed = [r["mask"] for r in items.select("mask").distinct().collect() if r["mask"] in every]
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), text).filter("id is not null")
-    found = _seed_table(texts, _filter_bits(items))
+    found = _seed_table(texts, needed, _filter_bits(items))
     agreement = F.pandas_udf(_agreement, "double")
     items = items.select(F.col("id").alias("item"), "seed", F.col("around").alias("item_around"))
     return (

@@ -36,15 +36,15 @@ def _letters(text: str) -> str:
 
 
 def fit_dictionaries(
-    labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", excerpts: int = 48, chars: int = 2048
+    labelled: DataFrame, text: str = "text", lang: str = "lang", excerpts: int = 48, chars: int = 2048
 ) -> dict[str, bytes]:
     """Dictionary content for each language, most frequent first: ``excerpts`` texts at most, ``chars`` characters of each.
 
-    The texts are those with the smallest hashed id in each of ``excerpts`` random parts of a
+    The texts are those with the smallest hash in each of ``excerpts`` random parts of a
     language, so the sample is the same on every run and its size doesn't grow with the table.
-    Rows without language, text or letters are left out.
+    Rows without language, text or letters are left out; ids play no part, so they may be null.
     """
-    rows = labelled.select(F.xxhash64(doc_id).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = labelled.select(F.xxhash64(text).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     parts = rows.groupBy("lang", F.pmod("draw", F.lit(excerpts)).alias("part"))
     chosen = parts.agg(F.min("draw").alias("draw"), F.count("*").alias("rows")).collect()

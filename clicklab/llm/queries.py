@@ -120,7 +120,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def language_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; the documents marked as held out aren't learned from."""
     docs = _table(spark, folder, "documents")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
     dictionaries = language.fit_dictionaries(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -27,7 +27,8 @@ CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: Words at the end of a chunk that may still change with what follows.
 _UNSETTLED = 3
 _BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
-_MOST_REMEMBERED = 1 << 18
+#: Pieces remembered at most, and the characters of the longest of them.
+_MOST_REMEMBERED, _LONGEST_REMEMBERED = 1 << 18, 64
 
 
 class TokenCounter:
@@ -60,7 +61,9 @@ class TokenCounter:
             if n is None:
                 if len(known) >= _MOST_REMEMBERED:
                     known.clear()
-                n = known[piece] = len(self._encode(" " + piece))
+                n = len(self._encode(" " + piece))
+                if len(piece) <= _LONGEST_REMEMBERED:
+                    known[piece] = n
             total += n
         return total
 

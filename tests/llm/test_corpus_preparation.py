@@ -42,6 +42,15 @@ def test_language_of_odd_texts(spark):
     assert half.first().f.lang == "und"  # numerals aren't letters
 
 
+def test_language_without_ids(spark, scratch):
+    rows = [(None, f"lorem ipsum dolor {i} sit amet", "aa") for i in range(60)] + [(None, f"kvirr tschk {i} wumm", "bb") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert min(map(len, language.fit_dictionaries(docs).values())) > 300
+    found = queries.language_by_document(spark, scratch).collect()
+    assert {r.held_out for r in found} == {False} and {r.lang_pred for r in found} == {"aa", "bb"}
+
+
 def targets_by_sharing(sizes):
     """Share by weight, cap, and share the excess again until no source is above its limit."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: [ord(c) for c in s]) + [None] * (None in sizes)

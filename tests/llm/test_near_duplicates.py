@@ -1,5 +1,6 @@
 """Embeddings, fingerprints and benchmark passages against comparisons of all pairs."""
 
+import itertools
 import os
 import random
 import re
@@ -126,6 +127,32 @@ def test_short_items_within_a_longer_one(spark):
     assert sorted(r.item_id for r in found) == [0, 10, 11, 12, 13]
 
 
+def test_items_of_every_length(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts, items, want = [], [], []
+    for n in range(1, 16):
+        item = words[n * 10 : n * 10 + n]
+        items.append((n, " ".join(item)))
+        # Copied whole, and for each way to change a fifth of 8 words or more.
+        ways = [()] + [c for c in itertools.combinations(range(n), n // 5 if n >= 8 else 0) if c][:60]
+        for change in ways:
+            changed = [w if i not in change else "other" for i, w in enumerate(item)]
+            want.append((len(texts), n))
+            texts.append((len(texts), " ".join(["before"] * 5 + changed + ["after"] * 5)))
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == want
+
+
+def test_repeated_words_are_joined_once(spark):
+    docs = spark.createDataFrame([(1, "la " * 3000 + "end"), (2, "la la")], "id long, text string")
+    seeds = decontaminate._seed_table(docs, [])
+    assert seeds.count() < 60 * len(decontaminate.MASKS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(5, "la " * 300)], "item_id long, text string"), "id")
+    assert [(r.id, r.item_id, r.first_word) for r in found.collect()] == [(1, 5, 0)]
+
+
 def test_stored_leaks_match_shared_word_runs(spark):
     folder = os.path.join(DATA, "sf0.01")
     runs = lambda text: {tuple(w[i : i + 13]) for w in [re.findall(r"\w+", (text or "").lower())] for i in range(len(w) - 12)}
