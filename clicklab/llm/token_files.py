@@ -60,7 +60,7 @@ class TokenIds(dict):
     ``most_bytes``, words that weren't used lately are forgotten.
     """
 
-    def __init__(self, definition: str, most_bytes: int = 192 << 20):
+    def __init__(self, definition: str, most_bytes: int = 128 << 20):
         kind = json.loads(definition)
         splitter, special = kind["pre_tokenizer"] or {}, kind["added_tokens"]
         if kind["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
