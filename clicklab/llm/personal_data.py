@@ -5,7 +5,11 @@ a normalised copy in which look-alike characters, spelled digits and "at"/"dot"
 are written plainly.  Each replacement records the stretch it came from, so a span of the
 normalised copy maps back to the characters of the source.  Spans of the plain search always
 stay; the second search adds those that none of their kind covers, so a partly disguised
-identifier is also listed whole.  A digit word right after a number counts as part of it.
+identifier is also listed whole.  Invisible characters are left out of the copy.
+
+Digit words in a row, or between digits, count as digits.  A lone one before or after a number
+is part of it only if there is no identifier without it: "+1 555 123 4567 one more time" holds
+just the number.
 
 Offsets count code points; ends are exclusive.  Null and empty texts have no spans.
 """
@@ -15,8 +19,9 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -49,13 +54,19 @@ _DISGUISES = re.compile(
     # "at" in brackets, or bare when a disguised dot follows the next word
     r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}|\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}" + _DOT + r"))"
     r"|(?P<dot>" + _DOT + r")"
-    # digit words in a row, or one beside a digit
     r"|(?P<plus>\bplus (?=" + _DIGIT + r"\b|[0-9]))"
-    r"|(?P<digit>\b" + _DIGIT + r"\b(?=[ -]{1,2}(?:" + _DIGIT + r"\b|[0-9]))|(?<=[ -])" + _DIGIT + r"\b)",
+    r"|(?P<digit>\b" + _DIGIT + r"\b)",
     re.IGNORECASE,
 )
+#: What joins a digit word to the next one, to a digit or to a disguised dot.
+_NEXT = re.compile(r"[ -]{1,2}(?:(?P<digit>[0-9])|" + _DIGIT + r"\b)|" + _DOT, re.IGNORECASE)
+_DIGIT_BEFORE = re.compile(r"[0-9][ -]{1,2}\Z")
+#: Soft hyphens, zero-width characters, and marks of writing direction.
+_UNSEEN = re.compile("[\u00ad\u180e\u200b-\u200f\u202a-\u202e\u2060-\u2069\ufeff]+")
 
 Span = tuple[str, int, int]
+#: Maps the start and end of a span of a copy to those in its source.
+Back = Callable[[int, int], tuple[int, int]]
 
 
 def _luhn(digits: str) -> bool:
@@ -102,20 +113,16 @@ def _compatible_forms() -> dict[int, str]:
     return forms | {k: chr(v) for k, v in _LOOK_ALIKES.items()}
 
 
-def normalise(text: str, forms: dict[int, str]) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
-    """The text without disguises, and a function that maps a span of it back to the source."""
-    if not text.isascii():
-        text = text.translate(forms)  # one character for one: offsets stay
-    plain = {"at": "@", "dot": ".", "plus": "+"}
+def _rewrite(text: str, changes: Iterable[tuple[int, int, str]]) -> tuple[str, Back]:
+    """The text with the stretches (start, end) replaced, and a function that maps a span of it back."""
     pieces, starts, shifts, at, length = [], [0], [(0, 0)], 0, 0
-    for m in _DISGUISES.finditer(text):
-        new = plain.get(m.lastgroup) or _DIGIT_WORDS[m[0].lower()]
-        pieces += [text[at : m.start()], new]
-        length += m.start() - at
+    for start, end, new in changes:
+        pieces += [text[at:start], new]
+        length += start - at
         # Inside a replacement both ends map to the whole stretch it came from.
-        starts += [length, length + 1]
-        shifts += [(m.start(), m.end()), (m.end(), m.end())]
-        at, length = m.end(), length + 1
+        starts += [length, length + len(new)]
+        shifts += [(start, end), (end, end)]
+        at, length = end, length + len(new)
     pieces.append(text[at:])
 
     def back(start: int, end: int) -> tuple[int, int]:
@@ -127,19 +134,68 @@ def normalise(text: str, forms: dict[int, str]) -> tuple[str, Callable[[int, int
     return "".join(pieces), back
 
 
+def _disguises(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
+    """Replacements of all disguises, and of lone digit words before or after a number."""
+    plain = {"at": "@", "dot": ".", "plus": "+"}
+    sure, lone, last = [], [], -1
+    for m in _DISGUISES.finditer(text):
+        start, end = m.span()
+        if m.lastgroup != "digit":
+            sure.append((start, end, plain[m.lastgroup]))
+            last = end
+            continue
+        change = start, end, _DIGIT_WORDS[m[0].lower()]
+        after = _NEXT.match(text, end)
+        digit_before = _DIGIT_BEFORE.search(text, max(0, start - 3), start)
+        digit_after = after and after["digit"]
+        follows = last >= 0 and not text[last:start].strip(" -") and start - last <= 2
+        if follows or (after and not digit_after) or (digit_before and digit_after):
+            sure.append(change)
+            last = end
+        elif digit_before or digit_after:
+            lone.append(change)
+    return sure, lone
+
+
+def normalised(text: str, forms: dict[int, str]) -> Iterator[tuple[str, Back, bool]]:
+    """Copies of the text without disguises, each with a function that maps its spans back to the source.
+
+    There is none if nothing is disguised.  The flag marks the copy in which lone digit words
+    beside a number are digits too.
+    """
+    source, unseen = text, None
+    if not text.isascii():
+        if _UNSEEN.search(text):
+            text, unseen = _rewrite(text, ((*m.span(), "") for m in _UNSEEN.finditer(text)))
+        text = text.translate(forms)  # one character for one: offsets stay
+    sure, lone = _disguises(text)
+    for changes in (sure, sorted(sure + lone)) if lone else (sure,):
+        plain, back = _rewrite(text, changes)
+        if plain != source:
+            yield plain, (lambda a, b, back=back: unseen(*back(a, b))) if unseen else back, len(changes) > len(sure)
+
+
+def _furthest(spans: list[Span]) -> Callable[[str, int], int]:
+    """Function of (kind, place): the furthest end of the spans of that kind that start before the place."""
+    starts, ends = defaultdict(list), defaultdict(list)
+    for kind, start, end in sorted(spans):
+        starts[kind].append(start)
+        ends[kind].append(max([end, *ends[kind][-1:]]))
+    return lambda kind, place: ends[kind][i - 1] if (i := bisect_left(starts[kind], place)) else 0
+
+
 def all_spans(text: str, forms: dict[int, str]) -> tuple[list[Span], list[Span]]:
-    """The plain spans, and those that only the normalised copy shows."""
+    """The plain spans, and those that only the normalised copies show."""
     base = plain_spans(text)
-    plain, back = normalise(text, forms)
-    if plain == text:
-        return base, []
-    added, known = [], sorted(base)
-    for kind, start, end in plain_spans(plain):
-        start, end = back(start, end)
-        # Spans of one kind don't overlap: only the last that starts no later can cover this one.
-        before = bisect_right(known, (kind, start, len(text))) - 1
-        if before < 0 or known[before][0] != kind or known[before][2] < end:
-            added.append((kind, start, end))
+    added: list[Span] = []
+    for plain, back, with_lone in normalised(text, forms):
+        furthest = _furthest(base + added)
+        for kind, *place in plain_spans(plain):
+            start, end = back(*place)
+            # A lone digit word makes no known identifier longer.
+            known = furthest(kind, end) > start if with_lone else furthest(kind, start + 1) >= end
+            if not known:
+                added.append((kind, start, end))
     return base, added
 
 
