@@ -25,7 +25,7 @@ from clicklab.operators.model import (
 )
 from clicklab.operators.ordering import exact_sample
 from clicklab.plans import common, preprocess
-from clicklab.plans.reports import DEFAULT_CUTOFF, conversion_examples, reports
+from clicklab.plans.reports import DEFAULT_CUTOFF, conversion_examples, conversion_vocabulary, reports
 from clicklab.sources import example_lines as el
 from clicklab.sources import saved
 from clicklab.sources.tables import read_table, table_path, with_row_key
@@ -39,12 +39,14 @@ def fitted_model(
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
     weight: str | None = None,
+    vocabulary: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(vocabulary, weights) fitted on the labelled training rows of ``examples``.
 
-    With ``weight``, each row counts as that many rows in the counts and the loss.
+    With ``weight``, each row counts as that many rows in the counts and the loss.  A given
+    ``vocabulary`` is used as it is.
     """
-    vocab = voc.fit_vocabulary(examples, threshold, weight=weight)
+    vocab = vocabulary or voc.fit_vocabulary(examples, threshold, weight=weight)
     train = common.encode(voc.training_rows(examples), vocab)
     return vocab, train_weights(slot_columns(train, layout), layout, l2, weight=weight)
 
@@ -56,9 +58,10 @@ def train_and_save(
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
     weight: str | None = None,
+    vocabulary: DataFrame | None = None,
 ) -> DataFrame:
     """Fit, save transform and model under ``output``, and return the saved weights."""
-    vocab, weights = fitted_model(examples, layout, threshold, l2, weight)
+    vocab, weights = fitted_model(examples, layout, threshold, l2, weight, vocabulary)
     saved.save_transform(vocab, f"{output}/transform", threshold)
     saved.save_model(weights, f"{output}/model", layout)
     return saved.load_model(examples.sparkSession, f"{output}/model")[0]
@@ -209,14 +212,15 @@ def train_and_evaluate_job(
     l2: float = spec.DEFAULT_L2,
     layout: FeatureLayout = FeatureLayout(),
     weight: str | None = None,
+    vocabulary: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit vocabulary and model on labelled train rows, evaluate on labelled eval rows.
+    """Fit vocabulary (unless given) and model on labelled train rows, evaluate on labelled eval rows.
 
     Writes ``output/transform``, ``output/model`` and ``output/metrics``; returns the
     metrics read back.  With ``weight``, rows count as that many rows throughout.
     """
     spark = examples.sparkSession
-    weights = train_and_save(examples, output, layout, threshold, l2, weight)
+    weights = train_and_save(examples, output, layout, threshold, l2, weight, vocabulary)
     vocab = saved.load_transform(spark, f"{output}/transform")["vocabulary"]
     held = common.labelled_rows(examples, ("eval",)).select(
         spec.LABEL, spec.INT_FEATURES[0], *spec.CATEGORICAL_FEATURES, *([weight] if weight else [])
@@ -244,7 +248,9 @@ def train_conversion_model_job(
     copies.  The fitted model and the metrics are the same.
     """
     examples = conversion_examples(reports_df, cutoff, weighted)
-    return train_and_evaluate_job(examples, output, threshold, l2, weight="weight" if weighted else None)
+    weight = "weight" if weighted else None
+    vocab = conversion_vocabulary(examples, threshold, weight=weight)
+    return train_and_evaluate_job(examples, output, threshold, l2, weight=weight, vocabulary=vocab)
 
 
 def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,9 @@ with expanded as (
     where r.conversions is not null
 ),
 values_ as (
-    select 'categorical_feature_2' as feature, categorical_feature_2 as value from expanded where split = 'train' and clicked in (0, 1)
+    select 'categorical_feature_2' as feature, categorical_feature_2 as value from expanded where split = 'train'
     union all
-    select 'categorical_feature_3', categorical_feature_3 from expanded where split = 'train' and clicked in (0, 1)
+    select 'categorical_feature_3', categorical_feature_3 from expanded where split = 'train'
 ),
 counts as (
     select feature, value, count(*) as frequency from values_
