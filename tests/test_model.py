@@ -149,3 +149,38 @@ def test_unfinished_conjugate_gradients_are_an_error():
     assert np.allclose(h @ _conjugate_gradient(lambda v: h @ v, b, np.ones(40), 1e-10), b)
     with pytest.raises(RuntimeError, match="no solution in 3"):
         _conjugate_gradient(lambda v: h @ v, b, np.ones(40), 1e-10, max_iter=3)
+
+
+def _pair_patterns(spark, first=60, second=6, seed=4):
+    """Rows with a bias, a slot of a large feature, one of a small feature and one for the pair of them."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for a in range(first):
+        for b in rng.choice(second, 3, replace=False).tolist():
+            pair = [10_000 + a * second + b] if a % 5 else []
+            rows.append(([0, 1 + b, 100 + a, *pair], float(rng.integers(0, 40)), float(rng.integers(1, 90))))
+    return spark.createDataFrame(rows, "indices array<long>, pos double, neg double")
+
+
+@pytest.mark.parametrize("dense_limit", [512, 20])
+@pytest.mark.parametrize("block_rows", [1 << 14, 2])
+def test_largest_group_is_solved_apart(spark, dense_limit, block_rows):
+    from clicklab.operators.logistic import fit_l2_logistic_path
+
+    patterns = _pair_patterns(spark)
+    keys, (want,) = fit_l2_logistic_path(patterns, [5.0])
+    apart, (got,) = fit_l2_logistic_path(
+        patterns, [5.0], dense_limit=dense_limit, groups=[0, 1, 100, 10_000], block_rows=block_rows
+    )
+    want, got = dict(zip(keys.tolist(), want)), dict(zip(apart.tolist(), got))
+    assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_steps_send_only_shared_weights_to_the_driver(spark, monkeypatch):
+    from clicklab.operators import logistic
+
+    sizes = []
+    solve = logistic._conjugate_gradient
+    monkeypatch.setattr(logistic, "_conjugate_gradient", lambda hv, b, *a: sizes.append(len(b)) or solve(hv, b, *a))
+    keys, _ = logistic.fit_l2_logistic(_pair_patterns(spark), 5.0, dense_limit=20, groups=[0, 1, 100, 10_000])
+    assert len(keys) > 200 and set(sizes) == {1 + 6 + 60}
