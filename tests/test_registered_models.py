@@ -139,6 +139,28 @@ def test_train_and_evaluate_and_tuning(spark):
                     assert got[key] == pytest.approx(value, abs=1e-7), key
 
 
+def test_tuning_scores_rows_with_equal_features_once(spark, scratch, monkeypatch):
+    rows = [(split, i % 3 // 2, i % 2, "ab"[i % 2], "x") for split in ("train", "eval") for i in range(600)]
+    schema = "split string, clicked long, int_feature_1 long, categorical_feature_2 string, categorical_feature_3 string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/ad_examples.parquet")
+    scored = []
+    score_rows = modeling.score
+
+    def counted_score(held, *args):
+        scored.append(held.count())
+        return score_rows(held, *args)
+
+    monkeypatch.setattr(modeling, "score", counted_score)
+    found = modeling.tune_l2_strength(spark, scratch, strengths=(10, 60)).collect()
+    assert scored == [4, 4]  # two labels, two sets of features
+    encoded = [(c, x, "ab".index(a), 0) for s, c, x, a, _ in rows if s == "eval"]
+    for r in found:
+        w = newton(encoded, float(r.l2))
+        m = metric_values([(c, score(w, x, a, b)) for c, x, a, b in encoded])
+        assert (r.log_loss, r.auc) == pytest.approx((m["log_loss"], m["auc"]), abs=1e-7)
+    assert [r.l2 for r in found] == [10, 60]
+
+
 def test_convergence_by_step(spark):
     folder = data_dir(SCALE)
     rows = encoded_rows(folder)
