@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -94,12 +98,14 @@ def backtest_weekly_job(
     output: str,
     threshold: int = spec.DEFAULT_THRESHOLD,
     l2: float = spec.DEFAULT_L2,
+    at_once: int = 4,
 ) -> DataFrame:
     """For each week, train on all earlier weeks and measure the model on the week itself.
 
     Every week's model needs the counts of all weeks before it, so the examples are reduced once to
     rows that differ in week, label or features, each with its number of copies, and
-    written to ``output``; the fits read only those.
+    written to ``output/examples``; the fits read only those.  The vocabularies come from the weekly
+    counts of each value, in ``output/values``.  ``at_once`` weeks are worked on at the same time.
     """
     spark = examples.sparkSession
     number = spec.INT_FEATURES[0]
@@ -108,21 +114,29 @@ def backtest_weekly_job(
         _monday(F.col("logged_at")).alias("week"), spec.LABEL, bucketize(F.col(number)).alias("bucket"), *spec.CATEGORICAL_FEATURES
     )
     # Any number of a bucket stands for all of them.
-    rows.agg(F.min(number).alias(number), F.count("*").alias("copies")).write.mode("overwrite").parquet(output)
-    counted = spark.read.parquet(output)
+    rows.agg(F.min(number).alias(number), F.count("*").alias("copies")).write.mode("overwrite").parquet(f"{output}/examples")
+    counted = spark.read.parquet(f"{output}/examples")
+    values = voc.value_counts(counted, weight="copies", within=["week"])
+    values.write.mode("overwrite").parquet(f"{output}/values")
+    values = spark.read.parquet(f"{output}/values")
 
     sizes = counted.groupBy("week").agg(F.sum("copies").alias("rows")).orderBy("week").collect()
     layout = FeatureLayout()
-    results = []
-    trained_on = 0
-    for earlier, current in zip(sizes, sizes[1:]):
-        trained_on += earlier["rows"]
-        week = F.lit(current["week"])
+
+    def quality(monday: dt.date) -> Row:
+        week = F.lit(monday)
         past = counted.where(F.col("week") < week).withColumn("split", F.lit("train"))
-        model = fitted_model(past, layout, threshold, l2, weight="copies")
+        known = values.where(F.col("week") < week).groupBy("feature", "value").agg(F.sum("frequency").alias("frequency"))
+        vocab = voc.rank_values(known.where(F.col("frequency") >= threshold))
+        model = fitted_model(past, layout, l2=l2, weight="copies", vocabulary=vocab)
         scored = score_rows(counted.where(F.col("week") == week), *model, layout)
-        quality = metrics.evaluate_scores(scored, weight="copies").select(*QUALITY).first()
-        results.append((current["week"], trained_on, *quality))
+        return metrics.evaluate_scores(scored, weight="copies").select(*QUALITY).first()
+
+    weeks = [r["week"] for r in sizes[1:]]
+    with ThreadPoolExecutor(at_once) as pool:
+        found = list(pool.map(quality, weeks))
+    trained_on = accumulate(r["rows"] for r in sizes)
+    results = [(week, rows, *row) for week, rows, row in zip(weeks, trained_on, found)]
     return spark.createDataFrame(results, "week_start date, train_rows long, rows long, log_loss double, auc double")
 
 

@@ -1,6 +1,7 @@
 """Retraining, promotion and the weekly backtest against brute-force fits."""
 
 import datetime as dt
+import threading
 from collections import Counter
 
 import pytest
@@ -41,6 +42,39 @@ def test_backtest_trains_on_earlier_weeks_only(spark):
         assert result.auc == pytest.approx(expected["auc"], abs=1e-3)
 
 
+def test_backtest_works_on_several_weeks_at_once(spark, scratch, monkeypatch):
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    # The value "b" is frequent only with the first two weeks together, "late" only in the last.
+    values = [["a"] * 6 + ["b"] * 3, ["a"] * 6 + ["b"] * 3, ["a", "b"] * 5, ["late"] * 9 + ["b"]]
+    rows = [
+        ("train", i % 3 // 2, i, value, None, start + dt.timedelta(weeks=week))
+        for week, found in enumerate(values)
+        for i, value in enumerate(found)
+    ]
+    schema = "split string, clicked long, int_feature_1 long, categorical_feature_2 string, categorical_feature_3 string, logged_at timestamp"
+    together = threading.Barrier(3, timeout=60)
+    vocabularies = {}
+    fit = retraining.fitted_model
+
+    def fitted_together(past, *args, **kwargs):
+        together.wait()  # an error unless all three models are being made at the same time
+        vocab, weights = fit(past, *args, **kwargs)
+        vocabularies[past.distinct().agg({"week": "max"}).first()[0]] = [tuple(r) for r in vocab.sort("id").collect()]
+        return vocab, weights
+
+    monkeypatch.setattr(retraining, "fitted_model", fitted_together)
+    found = retraining.backtest_weekly_job(spark.createDataFrame(rows, schema), f"{scratch}/weeks", threshold=6).collect()
+    assert [(r.week_start, r.train_rows, r.rows) for r in found] == [
+        (dt.date(2026, 3, 9), 9, 9), (dt.date(2026, 3, 16), 18, 10), (dt.date(2026, 3, 23), 28, 10)
+    ]
+    name = "categorical_feature_2"
+    assert vocabularies == {
+        dt.date(2026, 3, 2): [(name, "a", 6, 0)],
+        dt.date(2026, 3, 9): [(name, "a", 12, 0), (name, "b", 6, 1)],
+        dt.date(2026, 3, 16): [(name, "a", 17, 0), (name, "b", 11, 1)],
+    }
+
+
 def test_only_a_better_model_is_promoted(spark, scratch):
     examples = spark.read.parquet(f"{data_dir(SCALE)}/ad_examples.parquet")
     registry = f"{scratch}/in_use"
